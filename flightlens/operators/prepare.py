@@ -28,6 +28,17 @@ def parse_delays(flights: DataFrame, columns: Iterable[str] = DELAY_TEXT_COLUMNS
     return flights.withColumns({c: parse_int_text(c) for c in columns if c in present})
 
 
+def normalize_flights(raw: DataFrame) -> DataFrame:
+    """Parse the seven delay columns and ``Month`` of raw flight rows, in place.
+
+    Rows are never dropped: text that does not parse becomes NULL.
+    """
+    out = parse_delays(raw)
+    if "Month" in out.columns:
+        out = out.withColumn("Month", parse_int_text("Month"))
+    return out
+
+
 def fill_missing_delays(flights: DataFrame, value: int = 0) -> DataFrame:
     """Replace NULL parsed delays by ``value`` (an opt-in variant; reports do not fill)."""
     present = [c for c in DELAY_TEXT_COLUMNS if c in flights.columns]
