@@ -318,3 +318,56 @@ def personalized_pagerank(
         if (i + 1) % checkpoint_every == 0 or i + 1 == iterations:
             ranks = cut_lineage(ranks)
     return ranks.select("id", F.col("_r").alias("score"))
+
+
+# --------------------------------------------------------------------------
+# Weighted shortest paths
+
+
+def least_cost_paths(
+    vertices: DataFrame, costs: DataFrame, source: str, max_hops: int = 10
+) -> DataFrame:
+    """Cheapest directed path from ``source`` to every reachable vertex (Bellman-Ford).
+
+    ``costs`` has ``(src, dst, cost)`` with non-negative costs, one row per
+    route. Each round relaxes every route out of the vertices improved in
+    the last round; the best label per vertex is an arg-min written as
+    ``min(struct(cost, hops, path))``, so ties go to fewer hops, then to the
+    smaller path. Stops when no label improves or after ``max_hops`` rounds.
+    Columns: ``id``, ``cost``, ``hops``, ``path`` (vertex ids from the source).
+    """
+    ids = vertices.select("id").distinct()
+    c = cut_lineage(
+        costs.select(F.col("src").alias("id"), F.col("dst").alias("_to"), F.col("cost").alias("_w"))
+        .join(ids, "id", "left_semi")
+        .join(ids.select(F.col("id").alias("_to")), "_to", "left_semi")
+    )
+    best = cut_lineage(
+        ids.where(F.col("id") == F.lit(source)).select(
+            "id", F.lit(0.0).alias("cost"), F.lit(0).alias("hops"), F.array(F.col("id")).alias("path")
+        )
+    )
+    changed = best
+    for _ in range(max_hops):
+        offers = changed.join(c, "id").select(
+            F.col("_to").alias("id"),
+            (F.col("cost") + F.col("_w")).alias("cost"),
+            (F.col("hops") + 1).alias("hops"),
+            F.concat("path", F.array("_to")).alias("path"),
+        )
+        merged = best.unionByName(offers).groupBy("id").agg(
+            F.min(F.struct("cost", "hops", "path")).alias("_b")
+        ).select("id", "_b.cost", "_b.hops", "_b.path")
+        merged = cut_lineage(merged)
+        improved = merged.join(
+            best.select("id", F.col("cost").alias("_old"), F.col("hops").alias("_oh")), "id", "left"
+        ).where(
+            F.col("_old").isNull() | (F.col("cost") < F.col("_old"))
+            | ((F.col("cost") == F.col("_old")) & (F.col("hops") < F.col("_oh")))
+        ).select("id", "cost", "hops", "path")
+        improved = cut_lineage(improved)
+        best = merged
+        if improved.isEmpty():
+            break
+        changed = improved
+    return best

@@ -21,6 +21,7 @@ from flightlens.operators.graph import (
     distinct_routes,
     fewest_hop_paths,
     hop_distances,
+    least_cost_paths,
     pagerank,
     personalized_pagerank,
     strong_components,
@@ -322,3 +323,42 @@ def carrier_network_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     ).distinct()
     ranks = pagerank(v, weighted_routes(e, ["UniqueCarrier"]), group=["UniqueCarrier"])
     return ranks.select("UniqueCarrier", F.col("id").alias("airport"), "pagerank")
+
+
+# --------------------------------------------------------------------------
+# Least expected delay
+
+
+def route_expected_delay(t: FlightTables, year: int | None = None) -> DataFrame:
+    """Expected arrival delay per route: mean of ``max(ArrDelay, 0)`` over flights with a known delay.
+
+    Early arrivals count as zero delay, so every route cost is non-negative.
+    Routes are those of the route graph (both ends listed airports).
+    """
+    e = _ranked_edges(t, year).where(F.col("ArrDelay").isNotNull())
+    return e.groupBy("src", "dst").agg(
+        F.avg(F.greatest(F.col("ArrDelay"), F.lit(0))).alias("cost"), F.count(F.lit(1)).alias("flights")
+    )
+
+
+def least_delay_paths(
+    spark: SparkSession, folder: str, source: str = "SFO", target: str | None = None, max_hops: int = 10
+) -> DataFrame:
+    """Connections from ``source`` with the smallest total expected arrival delay.
+
+    For each reachable airport (or only ``target``), the cheapest chain of
+    routes, where a route's cost is its expected arrival delay in minutes.
+    Columns: source, target, hops, airports, total_expected_delay.
+    """
+    t = load_tables(spark, folder)
+    best = least_cost_paths(vertex_frame(t), route_expected_delay(t), source, max_hops)
+    best = best.where(F.col("id") != F.lit(source))
+    if target is not None:
+        best = best.where(F.col("id") == F.lit(target))
+    return best.select(
+        F.lit(source).alias("source"),
+        F.col("id").alias("target"),
+        F.col("hops").cast("int").alias("hops"),
+        F.col("path").alias("airports"),
+        F.col("cost").alias("total_expected_delay"),
+    )
