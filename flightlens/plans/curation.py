@@ -15,7 +15,6 @@ the lists. These jobs turn them into a typed, keyed flight table:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from flightlens.functions.parse import is_bad_int_text
 from flightlens.operators.delays import carrier_mean_delay
 from flightlens.operators.prepare import carrier_flights, parse_delays
 from flightlens.plans.oracle_sql import parsed
-from flightlens.session import bounded_broadcast, cut_lineage, run_folder
+from flightlens.session import bounded_broadcast, cut_lineage, read_stored, run_folder
 from flightlens.sources.csv_files import read_flights_csv, write_flights_csv_by_year
 from flightlens.sources.sinks import REPORT_FORMATS, read_report, write_report
 from flightlens.sources.tables import DELAY_TEXT_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA, load_tables, read_flight_records
@@ -150,7 +149,7 @@ def quarantine_bad_flight_rows(spark: SparkSession, folder: str, out_dir: str |
     """Quarantined rows with their reasons; clean rows go to the curated table."""
     t = load_tables(spark, folder)
     _, bad = quarantine(t.flights, t.carriers, t.airports, out_dir or run_folder(spark, "quarantine"))
-    stored = _read_if_present(spark, bad)
+    stored = read_stored(spark, bad)
     if stored is None:
         schema = T.StructType(
             [FLIGHT_SCHEMA[c] for c in QUARANTINE_COLUMNS[:-1]]
@@ -252,16 +251,6 @@ FROM r WHERE rn = 1
 """
 
 
-def _read_if_present(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
-    """The table stored at ``path``, or None when nothing has been stored there yet."""
-    try:
-        return spark.read.format(fmt).load(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-
-
 def read_flight_table(spark: SparkSession, table: str) -> DataFrame:
     """The stored flight table with delays parsed, in declared column order."""
     return parse_delays(spark.read.parquet(table).select(*FLIGHT_COLUMNS))
@@ -283,7 +272,7 @@ def upsert(rows: DataFrame, table: str) -> None:
     if not touched:
         return
     merged_input = rows
-    stored = _read_if_present(spark, table)
+    stored = read_stored(spark, table)
     if stored is not None:
         current = stored.select(*FLIGHT_COLUMNS)
         keys = F.struct(*[F.col(c) for c in TABLE_PARTITIONS])
@@ -303,7 +292,7 @@ def upsert(rows: DataFrame, table: str) -> None:
 
 
 def _read_log(spark: SparkSession, log_path: str) -> set[str]:
-    log = _read_if_present(spark, log_path, "json")
+    log = read_stored(spark, log_path, "json")
     if log is None:
         return set()
     return {r["file"] for r in log.select("file").collect()}
