@@ -84,7 +84,8 @@ def hop_distances(vertices: DataFrame, routes: DataFrame, sources: DataFrame) ->
         step = cut_lineage(step)
         if step.isEmpty():
             return visited
-        visited = cut_lineage(visited.unionByName(step))
+        # A union of checkpointed levels: no recomputation, a flat lineage.
+        visited = visited.unionByName(step)
         frontier = step
 
 
@@ -111,7 +112,7 @@ def fewest_hop_paths(
        are joined on, one join per leg.
     """
     spark = graph.vertices.sparkSession
-    edges = graph.usable_edges(edge_filter)
+    edges = graph.usable_edges(edge_filter).select("src", "dst", *label_cols)
     label_type = T.StructType([edges.schema[c] for c in label_cols])
     label_struct = F.struct(*[F.col(c) for c in label_cols])
     empty_flights = F.array().cast(T.ArrayType(label_type))
@@ -130,6 +131,7 @@ def fewest_hop_paths(
             F.lit(0).alias("hops"), F.array(F.col("id")).alias("airports"), empty_flights.alias("flights")
         )
 
+    edges = cut_lineage(edges.distinct())
     routes = cut_lineage(distinct_routes(edges))
     r = routes.select(F.col("src").alias("_from"), F.col("dst").alias("_to"))
     levels = [cut_lineage(src_vertex.select("id"))]
@@ -152,7 +154,7 @@ def fewest_hop_paths(
         if stats["hit"] == 1:
             reached_at = h
             break
-        visited = cut_lineage(visited.unionByName(step))
+        visited = visited.unionByName(step)
     if reached_at is None:
         return empty
 
@@ -176,7 +178,7 @@ def fewest_hop_paths(
             F.concat("airports", F.array(F.col("_to"))).alias("airports")
         )
     paths = cut_lineage(paths)
-    labels = cut_lineage(edges.select("src", "dst", label_struct.alias("_label")).distinct())
+    labels = edges.select("src", "dst", label_struct.alias("_label"))
     out = paths.withColumn("flights", empty_flights)
     for i in range(reached_at):
         out = out.join(

@@ -152,11 +152,36 @@ FROM airport_list a LEFT JOIN o ON a.iata = o.airport LEFT JOIN i ON a.iata = i.
 # Worst routes
 
 
+def network_cube(t: FlightTables, year: int | None = None) -> DataFrame:
+    """Flight edges aggregated per service and month: one scan serves every network report.
+
+    Rows are ``(src, dst, dstCity, UniqueCarrier, FlightNum, Month)`` with
+    ``flights`` (edge count), and ``arr_sum`` / ``arr_n`` over late arrivals.
+    Its size is bounded by services x months, not by flight volume.
+    """
+    late_arr = late("ArrDelay")
+    return flight_edge_frame(t, year).groupBy(
+        "src", "dst", "dstCity", "UniqueCarrier", "FlightNum", "Month"
+    ).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum(F.when(late_arr, F.col("ArrDelay"))).cast("long").alias("arr_sum"),
+        F.count(F.when(late_arr, 1)).alias("arr_n"),
+    )
+
+
+def worst_routes_in(cube: DataFrame, origin: str = "SFO", k: int = 10) -> DataFrame:
+    """From a network cube: the ``k`` routes out of ``origin`` with the largest mean late-arrival delay."""
+    agg = (
+        cube.where((F.col("src") == F.lit(origin)) & (F.col("arr_n") > 0))
+        .groupBy("src", "dst", "dstCity")
+        .agg((F.sum("arr_sum").cast("double") / F.sum("arr_n")).alias("avg_arr_delay"))
+    )
+    return delays.largest_k(agg, "avg_arr_delay", ["dst"], k)
+
+
 def worst_routes_from(t: FlightTables, origin: str = "SFO", k: int = 10, year: int | None = None) -> DataFrame:
     """The ``k`` routes out of ``origin`` with the largest mean late-arrival delay."""
-    e = flight_edge_frame(t, year).where((F.col("src") == F.lit(origin)) & late("ArrDelay"))
-    agg = e.groupBy("src", "dst", "dstCity").agg(F.avg("ArrDelay").alias("avg_arr_delay"))
-    return delays.largest_k(agg, "avg_arr_delay", ["dst"], k)
+    return worst_routes_in(network_cube(t, year), origin, k)
 
 
 def sfo_worst_routes(spark: SparkSession, folder: str, origin: str = "SFO", k: int = 10) -> DataFrame:
@@ -259,16 +284,26 @@ def _ranked_edges(t: FlightTables, year: int | None = None) -> DataFrame:
     return keep_listed_origin(flight_edge_frame(t, year), t.airports)
 
 
-def airport_pagerank(t: FlightTables, months_before: int | None = None, year: int | None = None) -> DataFrame:
-    """Traffic-weighted PageRank of every listed airport: ``id, city, pagerank``."""
-    e = _ranked_edges(t, year)
+def pagerank_in(cube: DataFrame, t: FlightTables, months_before: int | None = None) -> DataFrame:
+    """Traffic-weighted PageRank of every listed airport from a network cube: ``id, city, pagerank``.
+
+    Edges whose origin is not a listed airport are left out; the weight of a
+    route is its flight count.
+    """
+    e = keep_listed_origin(cube, t.airports)
     if months_before is not None:
         e = e.where(F.col("Month") < F.lit(months_before))
+    weighted = e.groupBy("src", "dst").agg(F.sum("flights").cast("double").alias("weight"))
     v = vertex_frame(t)
-    ranks = pagerank(v.select("id"), weighted_routes(e), reset=0.15, iterations=5)
+    ranks = pagerank(v.select("id"), weighted, reset=0.15, iterations=5)
     return v.join(ranks, "id").select("id", "city", "pagerank")
 
 
+def airport_pagerank(t: FlightTables, months_before: int | None = None, year: int | None = None) -> DataFrame:
+    """Traffic-weighted PageRank of every listed airport: ``id, city, pagerank``."""
+    return pagerank_in(network_cube(t, year), t, months_before)
+
+
 def top_pagerank(ranks: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest ranks, ties by id; ranks are compared at 1e-9 so float noise cannot reorder ties."""
     return ranks.orderBy(F.round("pagerank", 9).desc(), F.col("id").asc()).limit(k)

@@ -57,14 +57,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Row counts of dimension plans already checked in this process, by session and plan.
+_checked_rows: dict[tuple[int, int], int] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast of ``df`` only after checking that it is small.
 
-    The count runs over the (small) dimension table, never over flights.
+    The count runs over the (small) dimension table, never over flights, and
+    is remembered per session and plan so one job counts each list once.
     Above ``max_rows`` the frame is returned unhinted so the planner picks a
     shuffle join instead.
     """
-    n = df.count()
+    key = (id(df.sparkSession), df.semanticHash())
+    n = _checked_rows.get(key)
+    if n is None:
+        n = _checked_rows[key] = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 
