@@ -15,7 +15,7 @@ the lists. These jobs turn them into a typed, keyed flight table:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,22 +57,24 @@ def flights_csv_round_trip(spark: SparkSession, folder: str, out_dir: str | None
 # Ingest
 
 
+def unparsable_delay_counts(raw: DataFrame) -> dict[str, int]:
+    """Per delay column, the number of unusable texts (NULL, empty or unparsable; ``NA`` is fine).
+
+    One aggregate over the seven text columns only (the scan reads nothing else).
+    """
+    row = raw.agg(*[F.count(F.when(is_bad_int_text(c), 1)).alias(c) for c in DELAY_TEXT_COLUMNS]).first()
+    return {c: int(row[c]) for c in DELAY_TEXT_COLUMNS}
+
+
 def ingest(raw: DataFrame, table_path: str) -> tuple[DataFrame, dict[str, int]]:
     """Parse delay text and write a Year-partitioned table; every row is kept.
 
     Returns the stored table (read back, declared column order) and the
-    number of unusable delay texts per column (NULL, empty or unparsable;
-    ``NA`` is not counted). The counts are observed during the write itself,
-    so the input is scanned once.
+    number of unusable delay texts per column.
     """
     spark = raw.sparkSession
-    obs = Observation("unparsable_delay_text")
-    observed = raw.select(*FLIGHT_COLUMNS).observe(
-        obs, *[F.count(F.when(is_bad_int_text(c), 1)).alias(c) for c in DELAY_TEXT_COLUMNS]
-    )
-    typed = parse_delays(observed)
-    typed.write.mode("overwrite").partitionBy("Year").parquet(table_path)
-    counts = {k: int(v) for k, v in obs.get.items()}
+    parse_delays(raw.select(*FLIGHT_COLUMNS)).write.mode("overwrite").partitionBy("Year").parquet(table_path)
+    counts = unparsable_delay_counts(raw)
     return spark.read.parquet(table_path).select(*FLIGHT_COLUMNS), counts
 
 
