@@ -7,7 +7,7 @@ executor recomputes one step, not the whole loop. Parallel edges are collapsed
 (or summed into weights) before any loop starts, so the loops work on the
 distinct route graph however many flights it carries.
 
-The driver only decides whether to run another step, from one small
+The Spark driver only decides whether to run another step, from one small
 aggregate per step; no vertex or edge set is collected.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightlens.session import cut_lineage
+from flightlens.session import bounded_broadcast, cut_lineage
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def hop_distances(vertices: DataFrame, routes: DataFrame, sources: DataFrame) ->
     start = sources.select("src").distinct().join(ids, F.col("src") == ids["id"], "inner")
     visited = cut_lineage(start.select("src", F.col("id"), F.lit(0).alias("hops")))
     frontier = visited
-    r = routes.select(F.col("src").alias("_from"), F.col("dst").alias("_to"))
+    r = bounded_broadcast(cut_lineage(routes.select(F.col("src").alias("_from"), F.col("dst").alias("_to"))))
     hops = 0
     while True:
         hops += 1
@@ -133,7 +133,7 @@ def fewest_hop_paths(
 
     edges = cut_lineage(edges.distinct())
     routes = cut_lineage(distinct_routes(edges))
-    r = routes.select(F.col("src").alias("_from"), F.col("dst").alias("_to"))
+    r = bounded_broadcast(routes.select(F.col("src").alias("_from"), F.col("dst").alias("_to")))
     levels = [cut_lineage(src_vertex.select("id"))]
     visited = levels[0]
     reached_at = None
@@ -192,45 +192,113 @@ def fewest_hop_paths(
 # Connected components
 
 
-def weak_components(vertices: DataFrame, routes: DataFrame) -> DataFrame:
-    """Label each vertex with the smallest id of its weakly connected part.
+def min_label_fixpoint(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """Propagate the smallest ``label`` along directed ``edges`` until nothing changes.
 
-    Minimum-label propagation over the undirected routes until no label
-    changes; an isolated vertex keeps its own id. Columns: ``id``, ``component``.
+    ``labels`` has ``(id, label)``; ``edges`` has ``(src, dst)`` among those
+    ids. At the fixpoint each vertex holds the smallest label of any vertex
+    that reaches it (itself included). Each step is a join, a grouped min and
+    a checkpoint; the Spark driver only checks whether any label changed.
     """
-    und = routes.select("src", "dst").unionByName(routes.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = cut_lineage(und.distinct())
-    labels = cut_lineage(vertices.select("id", F.col("id").alias("component")))
+    labels = cut_lineage(labels)
+    e = bounded_broadcast(edges.select(F.col("src").alias("id"), F.col("dst").alias("_to")))
     while True:
-        offers = labels.join(und, labels["id"] == und["src"]).select(F.col("dst").alias("id"), "component")
-        updated = labels.unionByName(offers).groupBy("id").agg(F.min("component").alias("component"))
-        # Offers may name ids that are not vertices (dangling routes); keep vertices only.
-        updated = cut_lineage(updated.join(labels.select("id"), "id", "left_semi"))
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "id").where(
-            F.col("component") != F.col("_old")
+        offers = labels.join(e, "id").select(F.col("_to").alias("id"), "label")
+        updated = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
+        updated = cut_lineage(updated)
+        changed = updated.join(labels.withColumnRenamed("label", "_old"), "id").where(
+            F.col("label") != F.col("_old")
         )
         if changed.isEmpty():
             return updated
         labels = updated
 
 
+def weak_components(vertices: DataFrame, routes: DataFrame) -> DataFrame:
+    """Label each vertex with the smallest id of its weakly connected part.
+
+    Minimum-label propagation over the undirected routes until no label
+    changes; an isolated vertex keeps its own id. Routes with an end that is
+    not a vertex are ignored. Columns: ``id``, ``component``.
+    """
+    ids = cut_lineage(vertices.select("id").distinct())
+    e = _among(routes, ids)
+    und = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    labels = min_label_fixpoint(ids.select("id", F.col("id").alias("label")), cut_lineage(und))
+    return labels.select("id", F.col("label").alias("component"))
+
+
+def _among(routes: DataFrame, ids: DataFrame) -> DataFrame:
+    """Distinct routes whose two ends are both in ``ids``, without self-loops."""
+    e = routes.select("src", "dst").where(F.col("src") != F.col("dst"))
+    e = e.join(ids.select(F.col("id").alias("src")), "src", "left_semi")
+    return e.join(ids.select(F.col("id").alias("dst")), "dst", "left_semi").select("src", "dst").distinct()
+
+
 def strong_components(vertices: DataFrame, routes: DataFrame) -> DataFrame:
     """Label each vertex with the smallest id among vertices it reaches and is reached from.
 
-    Built from the reachability relation (``hop_distances`` from every
-    vertex): ``u`` and ``v`` share a component when each reaches the other.
-    The relation has at most |V|^2 rows, where V is the airport list, so its
-    size is bounded by the list and does not grow with flight volume.
+    Forward-backward colouring, all in DataFrame steps:
+
+    1. trim: a vertex with no incoming or no outgoing route among the
+       remaining vertices is a component on its own; repeat;
+    2. colour: propagate minimum ids forward, so each vertex holds the
+       smallest id that reaches it; a vertex whose colour is its own id is a
+       root;
+    3. walk backward from each root over routes inside its colour; the
+       vertices reached form the root's component, named by the root, which
+       is the smallest id in it;
+    4. remove the finished components and repeat on the rest.
+
+    Work per round is proportional to routes times path length; nothing
+    pairs vertices with each other. Columns: ``id``, ``component``.
     """
-    reach = hop_distances(vertices, routes, vertices.select(F.col("id").alias("src"))).select(
-        F.col("src").alias("u"), F.col("id").alias("v")
-    )
-    back = reach.select(F.col("v").alias("u"), F.col("u").alias("v"))
-    mutual = reach.join(back, ["u", "v"], "inner")
-    comp = mutual.groupBy(F.col("v").alias("id")).agg(F.min("u").alias("component"))
-    return vertices.select("id").join(comp, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component")
-    )
+    remaining = cut_lineage(vertices.select("id").distinct())
+    edges = cut_lineage(_among(routes, remaining))
+    done: list[DataFrame] = []
+    while True:
+        while True:
+            inner = cut_lineage(_among(edges, remaining))
+            has_both = inner.select(F.col("src").alias("id")).distinct().join(
+                inner.select(F.col("dst").alias("id")).distinct(), "id"
+            )
+            trimmed = cut_lineage(remaining.join(has_both, "id", "left_anti"))
+            if trimmed.isEmpty():
+                break
+            done.append(trimmed.select("id", F.col("id").alias("component")))
+            remaining = cut_lineage(remaining.join(trimmed, "id", "left_anti"))
+        if remaining.isEmpty():
+            break
+        colours = min_label_fixpoint(remaining.select("id", F.col("id").alias("label")), inner)
+        same = cut_lineage(
+            inner.join(colours.select(F.col("id").alias("src"), F.col("label").alias("c")), "src").join(
+                colours.select(F.col("id").alias("dst"), F.col("label").alias("c")), ["dst", "c"]
+            )
+        )
+        back = bounded_broadcast(same.select(F.col("dst").alias("id"), "c", F.col("src").alias("_from")))
+        marked = cut_lineage(colours.where(F.col("id") == F.col("label")).select("id", F.col("label").alias("c")))
+        frontier = marked
+        while True:
+            step = (
+                frontier.join(back, ["id", "c"])
+                .select(F.col("_from").alias("id"), "c")
+                .distinct()
+                .join(marked.select("id"), "id", "left_anti")
+            )
+            step = cut_lineage(step)
+            if step.isEmpty():
+                break
+            marked = marked.unionByName(step)
+            frontier = step
+        marked = cut_lineage(marked)
+        done.append(marked.select("id", F.col("c").alias("component")))
+        remaining = cut_lineage(remaining.join(marked, "id", "left_anti"))
+        if remaining.isEmpty():
+            break
+    out = done[0] if done else remaining.select("id", F.col("id").alias("component"))
+    for d in done[1:]:
+        out = out.unionByName(d)
+    return out
 
 
 # --------------------------------------------------------------------------
@@ -263,7 +331,8 @@ def pagerank(
     trans = weighted.join(outw, [*g, "src"]).select(
         *g, F.col("src").alias("id"), F.col("dst").alias("_to"), (F.col("weight") / F.col("_out")).alias("_p")
     )
-    trans = cut_lineage(trans)
+    # The transition table has one row per route: broadcast it after a size check.
+    trans = bounded_broadcast(cut_lineage(trans))
     verts = cut_lineage(vertices.select(*g, "id").distinct())
     ranks = verts.withColumn("_r", F.lit(1.0))
     for i in range(iterations):
@@ -299,9 +368,11 @@ def personalized_pagerank(
     Columns: ``id``, ``score``.
     """
     outw = weighted.groupBy("src").agg(F.sum("weight").alias("_out"))
-    trans = cut_lineage(
-        weighted.join(outw, "src").select(
-            F.col("src").alias("id"), F.col("dst").alias("_to"), (F.col("weight") / F.col("_out")).alias("_p")
+    trans = bounded_broadcast(
+        cut_lineage(
+            weighted.join(outw, "src").select(
+                F.col("src").alias("id"), F.col("dst").alias("_to"), (F.col("weight") / F.col("_out")).alias("_p")
+            )
         )
     )
     verts = cut_lineage(vertices.select("id").distinct())

@@ -1,4 +1,4 @@
-"""Shared SQL fragments for the reference SQL kept beside each analysis.
+"""Shared SQL fragments for the check SQL kept beside each analysis.
 
 The analyses are Spark DataFrame code; the SQL beside them restates what they
 return in plain SQL over the tables ``flight_records``, ``carrier_codes`` and

@@ -1,4 +1,4 @@
-"""Delay reports against their reference SQL over the sf0.01 and odd tables."""
+"""Delay reports against the SQL that restates them, over the sf0.01 and odd tables."""
 
 from __future__ import annotations
 

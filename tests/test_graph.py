@@ -86,7 +86,7 @@ def test_pagerank_known_values(small):
 
 
 # --------------------------------------------------------------------------
-# Brute-force references on random graphs the test builds
+# Brute-force versions on random graphs the test builds
 
 
 def _random_graph(seed: int, n: int = 12, m: int = 26):
@@ -131,7 +131,7 @@ def _graph(spark, names, edges):
     return Graph(v, e)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.parametrize("seed", [1, 2, 5, 6])
 def test_hops_and_components_match_brute_force(spark, seed):
     names, edges = _random_graph(seed)
     g = _graph(spark, names, edges)

@@ -79,3 +79,20 @@ def test_monthly_pagerank_each_month_sums_to_vertex_count(spark, sf001):
     assert set(per_month) <= set(range(1, 13))
     for total in per_month.values():
         assert total == pytest.approx(320.0)
+
+
+def test_components_match_brute_force(spark, sf001):
+    ids, adj = _routes(sf001)
+    reach = {x: set(_bfs(adj, x)) for x in ids}
+    strong = {r["airport"]: r["component"] for r in nr.strong_components_report(spark, sf001).collect()}
+    assert set(strong) == set(ids)
+    for x in ids:
+        assert strong[x] == min(u for u in ids if x in reach[u] and u in reach[x])
+    und = {}
+    for s, ds in adj.items():
+        for d in ds:
+            und.setdefault(s, set()).add(d)
+            und.setdefault(d, set()).add(s)
+    weak = {r["airport"]: r["component"] for r in nr.weak_components_report(spark, sf001).collect()}
+    for x in ids:
+        assert weak[x] == min(_bfs(und, x))
