@@ -56,8 +56,9 @@ FROM cf WHERE Dest = 'SFO' AND ArrDelay > 0 GROUP BY Month
 def sfo_monthly_dep_delay(spark: SparkSession, folder: str, airport: str = "SFO") -> DataFrame:
     """Mean departure delay of late departures bound *for* ``airport``, per month.
 
-    The departure report selects flights by destination, as the original
-    analysis does; ``sfo_monthly_dep_delay_leaving`` is the origin reading.
+    Flights are selected by destination, so this measures how late flights
+    bound for the airport left their origins; ``sfo_monthly_dep_delay_leaving``
+    selects by origin instead.
     """
     return delays.monthly_mean_delay(_cf(spark, folder), airport, "DepDelay", "AvgDepDelay")
 
@@ -559,3 +560,96 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY src ORDER BY avg_arr_delay
       FROM g)
 SELECT src, rank, dst, dstCity, avg_arr_delay FROM r WHERE rank <= 10
 """
+
+
+# --------------------------------------------------------------------------
+# Punctuality and reliability
+
+
+# Arrival at least this many minutes late counts as not on time.
+ON_TIME_MINUTES = 15
+
+
+def carrier_on_time_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier and year: flown flights, the share on time (arrived < 15 minutes late), mean arrival delay.
+
+    Flown flights are carrier-matched rows with a known arrival delay
+    (cancelled and diverted flights have none). Early arrivals count as on
+    time and pull the mean down.
+    """
+    cf = _cf(spark, folder).where(F.col("ArrDelay").isNotNull())
+    return cf.groupBy("UniqueCarrier", "AirlineName", "Year").agg(
+        F.count(F.lit(1)).alias("flown"),
+        F.avg((F.col("ArrDelay") < ON_TIME_MINUTES).cast("double")).alias("on_time_rate"),
+        F.avg("ArrDelay").alias("avg_arr_delay"),
+    )
+
+
+CARRIER_ON_TIME_RATE_SQL = f"""
+WITH {CARRIER_FLIGHTS_CTE}
+SELECT UniqueCarrier, AirlineName, Year, count(*) AS flown,
+       avg(CASE WHEN ArrDelay < 15 THEN 1.0 ELSE 0.0 END) AS on_time_rate, avg(ArrDelay) AS avg_arr_delay
+FROM cf WHERE ArrDelay IS NOT NULL GROUP BY UniqueCarrier, AirlineName, Year
+"""
+
+
+def route_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per directed route: scheduled flights, cancelled, diverted and 15-minute-late shares.
+
+    Every carrier-matched row with both airport codes present counts as
+    scheduled; the late share is over flights with a known arrival delay.
+    """
+    t = load_tables(spark, folder)
+    rows = parse_delays(
+        t.flights.select("UniqueCarrier", "Origin", "Dest", "Cancelled", "Diverted", "ArrDelay"), ("ArrDelay",)
+    )
+    rows = join_carriers(rows, t.carriers).where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
+    return rows.groupBy("Origin", "Dest").agg(
+        F.count(F.lit(1)).alias("scheduled"),
+        F.avg((F.col("Cancelled") == 1).cast("double")).alias("cancelled_share"),
+        F.avg((F.col("Diverted") == 1).cast("double")).alias("diverted_share"),
+        F.avg((F.col("ArrDelay") >= ON_TIME_MINUTES).cast("double")).alias("late_share"),
+    )
+
+
+ROUTE_RELIABILITY_SQL = f"""
+SELECT f.Origin, f.Dest, count(*) AS scheduled,
+       avg(CASE WHEN f.Cancelled = 1 THEN 1.0 ELSE 0.0 END) AS cancelled_share,
+       avg(CASE WHEN f.Diverted = 1 THEN 1.0 ELSE 0.0 END) AS diverted_share,
+       avg(CASE WHEN {parsed('f.ArrDelay')} >= 15 THEN 1.0
+                WHEN {parsed('f.ArrDelay')} IS NOT NULL THEN 0.0 END) AS late_share
+FROM flight_records f JOIN carrier_codes c ON f.UniqueCarrier = c.Code
+WHERE f.Origin IS NOT NULL AND f.Dest IS NOT NULL
+GROUP BY f.Origin, f.Dest
+"""
+
+
+def airport_taxi_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listed airport: mean taxi-out minutes of departures and mean taxi-in minutes of arrivals.
+
+    Both sides are aggregated first and then joined to the airport list.
+    """
+    t = load_tables(spark, folder)
+    f = join_carriers(t.flights.select("UniqueCarrier", "Origin", "Dest", "TaxiIn", "TaxiOut"), t.carriers)
+    out = f.groupBy(F.col("Origin").alias("iata")).agg(
+        F.avg("TaxiOut").alias("avg_taxi_out"), F.count("TaxiOut").alias("departures_timed")
+    )
+    inn = f.groupBy(F.col("Dest").alias("iata")).agg(
+        F.avg("TaxiIn").alias("avg_taxi_in"), F.count("TaxiIn").alias("arrivals_timed")
+    )
+    ap = t.airports.select("iata", "city")
+    return ap.join(out, "iata", "left").join(inn, "iata", "left").select(
+        "iata", "city", "avg_taxi_out", "avg_taxi_in",
+        F.coalesce("departures_timed", F.lit(0)).alias("departures_timed"),
+        F.coalesce("arrivals_timed", F.lit(0)).alias("arrivals_timed"),
+    )
+
+
+AIRPORT_TAXI_TIMES_SQL = """
+WITH f AS (SELECT f.* FROM flight_records f JOIN carrier_codes c ON f.UniqueCarrier = c.Code),
+o AS (SELECT Origin AS iata, avg(TaxiOut) AS avg_taxi_out, count(TaxiOut) AS departures_timed FROM f GROUP BY Origin),
+i AS (SELECT Dest AS iata, avg(TaxiIn) AS avg_taxi_in, count(TaxiIn) AS arrivals_timed FROM f GROUP BY Dest)
+SELECT a.iata, a.city, o.avg_taxi_out, i.avg_taxi_in,
+       coalesce(o.departures_timed, 0) AS departures_timed, coalesce(i.arrivals_timed, 0) AS arrivals_timed
+FROM airport_list a LEFT JOIN o ON a.iata = o.iata LEFT JOIN i ON a.iata = i.iata
+"""

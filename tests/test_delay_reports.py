@@ -35,6 +35,9 @@ CASES = [
     (dr.departure_hour_delay, dr.DEPARTURE_HOUR_DELAY_SQL),
     (dr.airport_delay_profile, dr.AIRPORT_DELAY_PROFILE_SQL),
     (dr.worst_routes_per_origin, dr.WORST_ROUTES_PER_ORIGIN_SQL),
+    (dr.carrier_on_time_rate, dr.CARRIER_ON_TIME_RATE_SQL),
+    (dr.route_reliability, dr.ROUTE_RELIABILITY_SQL),
+    (dr.airport_taxi_times, dr.AIRPORT_TAXI_TIMES_SQL),
 ]
 
 
