@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from flightlens.functions.parse import is_bad_int_text
 from flightlens.operators.delays import carrier_mean_delay
 from flightlens.operators.prepare import carrier_flights, parse_delays
-from flightlens.plans.oracle_sql import parsed
+from flightlens.plans.oracle_sql import CARRIER_FLIGHTS_CTE, parsed
 from flightlens.session import bounded_broadcast, cut_lineage, read_stored, run_folder
 from flightlens.sources.csv_files import read_flights_csv, write_flights_csv_by_year
 from flightlens.sources.sinks import REPORT_FORMATS, read_report, write_report
@@ -53,6 +53,25 @@ def flights_csv_round_trip(spark: SparkSession, folder: str, out_dir: str | None
     return read_flights_csv(spark, f"{path.rstrip('/')}/file_year=*/*.csv")
 
 
+def _typed_select(code_na_to_null: bool) -> str:
+    cols = []
+    for c in FLIGHT_COLUMNS:
+        if c in DELAY_TEXT_COLUMNS:
+            cols.append(f"{parsed(c)} AS {c}")
+        elif code_na_to_null and FLIGHT_SCHEMA[c].dataType == T.StringType():
+            cols.append(f"CASE WHEN {c} = 'NA' THEN NULL ELSE {c} END AS {c}")
+        else:
+            cols.append(c)
+    return ", ".join(cols)
+
+
+# Every delivered row with its seven delay texts parsed to int.
+TYPED_FLIGHTS_SQL = f"SELECT {_typed_select(False)} FROM flight_records"
+
+# The same after a CSV round trip, where a text that reads NA is a missing value.
+FLIGHTS_CSV_ROUND_TRIP_SQL = f"SELECT {_typed_select(True)} FROM flight_records"
+
+
 # --------------------------------------------------------------------------
 # Ingest
 
@@ -404,6 +423,14 @@ def export_report_tables(spark: SparkSession, folder: str, out_dir: str | None =
     return out
 
 
+EXPORT_REPORT_TABLES_SQL = f"""
+WITH {CARRIER_FLIGHTS_CTE},
+r AS (SELECT UniqueCarrier, AirlineName, avg(ArrDelay) AS AverageArrivalDelay
+      FROM cf WHERE ArrDelay > 0 GROUP BY UniqueCarrier, AirlineName)
+SELECT f.format, r.* FROM (VALUES ('parquet'), ('csv'), ('json')) f(format), r
+"""
+
+
 def log_entries(spark: SparkSession, log_path: str) -> list[str]:
     """The file names recorded in an incremental-load log, in no particular order."""
     return sorted(_read_log(spark, log_path))

@@ -106,3 +106,14 @@ def test_export_round_trips_each_format(spark, odd, tmp_path):
     for fmt in ("parquet", "csv", "json"):
         got = [tuple(r)[1:] for r in out.where(F.col("format") == fmt).collect()]
         assert_same_rows(got, report, rel=1e-12)
+
+
+def test_ingest_and_round_trip_match_sql(spark, odd, tmp_path):
+    assert_matches_sql(cu.ingest_flight_files(spark, odd, out_dir=str(tmp_path / "i")), odd, cu.TYPED_FLIGHTS_SQL)
+    assert_matches_sql(
+        cu.flights_csv_round_trip(spark, odd, out_dir=str(tmp_path / "c")), odd, cu.FLIGHTS_CSV_ROUND_TRIP_SQL
+    )
+
+
+def test_export_matches_sql(spark, odd, tmp_path):
+    assert_matches_sql(cu.export_report_tables(spark, odd, out_dir=str(tmp_path)), odd, cu.EXPORT_REPORT_TABLES_SQL)

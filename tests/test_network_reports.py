@@ -96,3 +96,61 @@ def test_components_match_brute_force(spark, sf001):
     weak = {r["airport"]: r["component"] for r in nr.weak_components_report(spark, sf001).collect()}
     for x in ids:
         assert weak[x] == min(_bfs(und, x))
+
+
+def _python_pagerank(vertices, weights, iterations=5, reset=0.15):
+    out = {}
+    for (s, d), w in weights.items():
+        out[s] = out.get(s, 0.0) + w
+    r = dict.fromkeys(vertices, 1.0)
+    for _ in range(iterations):
+        nr_ = dict.fromkeys(vertices, reset)
+        for (s, d), w in weights.items():
+            nr_[d] += (1 - reset) * r[s] * w / out[s]
+        r = nr_
+    total = sum(r.values())
+    return {v: x * len(vertices) / total for v, x in r.items()}
+
+
+def _flight_edges(folder):
+    _, rows = duck_rows(
+        folder,
+        """SELECT f.Origin, f.Dest, f.Month, f.UniqueCarrier FROM flight_records f
+           JOIN carrier_codes c ON f.UniqueCarrier = c.Code JOIN airport_list a ON f.Dest = a.iata
+           WHERE f.Origin IN (SELECT iata FROM airport_list)""",
+    )
+    return rows
+
+
+def test_pagerank_variants_match_power_iteration(spark, sf001):
+    ids, _ = _routes(sf001)
+    rows = _flight_edges(sf001)
+    weights = {}
+    for o, d, _, _ in rows:
+        weights[(o, d)] = weights.get((o, d), 0) + 1
+    want = _python_pagerank(ids, weights)
+    got = {r["id"]: r["pagerank"] for r in nr.airport_pagerank_all(spark, sf001).collect()}
+    for v in ids:
+        assert got[v] == pytest.approx(want[v], rel=1e-9)
+
+    monthly = {(r["Month"], r["airport"]): r["pagerank"] for r in nr.monthly_pagerank(spark, sf001).collect()}
+    for m in (1, 7):
+        w = {}
+        for o, d, mm, _ in rows:
+            if mm == m:
+                w[(o, d)] = w.get((o, d), 0) + 1
+        want_m = _python_pagerank(ids, w)
+        for v in ids:
+            assert monthly[(m, v)] == pytest.approx(want_m[v], rel=1e-9)
+
+    per_carrier = {(r["UniqueCarrier"], r["airport"]): r["pagerank"] for r in nr.carrier_network_pagerank(spark, sf001).collect()}
+    carrier = sorted({c for _, _, _, c in rows})[0]
+    w = {}
+    for o, d, _, c in rows:
+        if c == carrier:
+            w[(o, d)] = w.get((o, d), 0) + 1
+    verts = sorted({x for k in w for x in k})
+    want_c = _python_pagerank(verts, w)
+    assert {a for (c, a) in per_carrier if c == carrier} == set(verts)
+    for v in verts:
+        assert per_carrier[(carrier, v)] == pytest.approx(want_c[v], rel=1e-9)
