@@ -397,3 +397,53 @@ def least_delay_paths(
         F.col("path").alias("airports"),
         F.col("cost").alias("total_expected_delay"),
     )
+
+
+# --------------------------------------------------------------------------
+# SQL restatements of the hop and component reports (recursive CTEs)
+
+_ROUTES_CTE = """
+routes AS (
+  SELECT DISTINCT f.Origin AS src, f.Dest AS dst
+  FROM flight_records f JOIN carrier_codes c ON f.UniqueCarrier = c.Code
+  JOIN airport_list a ON f.Dest = a.iata
+  WHERE f.Origin IN (SELECT iata FROM airport_list))"""
+
+# Walks of every length up to the airport count; the shortest one per pair is the hop distance.
+_WALKS_CTE = """
+walks(src, node, hops) AS (
+  SELECT iata, iata, 0 FROM airport_list
+  UNION
+  SELECT w.src, r.dst, w.hops + 1 FROM walks w JOIN routes r ON w.node = r.src
+  WHERE w.hops < (SELECT count(*) FROM airport_list))"""
+
+ALL_PAIRS_MIN_HOPS_SQL = f"""
+WITH RECURSIVE {_ROUTES_CTE}, {_WALKS_CTE}
+SELECT src, node AS dst, CAST(min(hops) AS INTEGER) AS hops FROM walks WHERE src <> node GROUP BY src, node
+"""
+
+HOP_DISTANCE_FROM_AIRPORT_SQL = f"""
+WITH RECURSIVE {_ROUTES_CTE}, {_WALKS_CTE}
+SELECT node AS airport, CAST(min(hops) AS INTEGER) AS hops FROM walks WHERE src = 'SFO' GROUP BY node
+"""
+
+WEAK_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_ROUTES_CTE},
+both_ways AS (SELECT src, dst FROM routes UNION SELECT dst, src FROM routes),
+reach(src, node) AS (
+  SELECT iata, iata FROM airport_list
+  UNION
+  SELECT r.src, b.dst FROM reach r JOIN both_ways b ON r.node = b.src)
+SELECT node AS airport, min(src) AS component FROM reach GROUP BY node
+"""
+
+STRONG_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_ROUTES_CTE},
+reach(src, node) AS (
+  SELECT iata, iata FROM airport_list
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN routes e ON r.node = e.src)
+SELECT a.node AS airport, min(a.src) AS component
+FROM reach a JOIN reach b ON a.src = b.node AND a.node = b.src
+GROUP BY a.node
+"""

@@ -14,6 +14,10 @@ SQL_CASES = [
     (nr.service_edges, nr.SERVICE_EDGES_SQL),
     (nr.airport_degree_counts, nr.AIRPORT_DEGREE_COUNTS_SQL),
     (nr.sfo_worst_routes, nr.SFO_WORST_ROUTES_SQL),
+    (nr.hop_distance_from_airport, nr.HOP_DISTANCE_FROM_AIRPORT_SQL),
+    (nr.all_pairs_min_hops, nr.ALL_PAIRS_MIN_HOPS_SQL),
+    (nr.weak_components_report, nr.WEAK_COMPONENTS_SQL),
+    (nr.strong_components_report, nr.STRONG_COMPONENTS_SQL),
 ]
 
 
