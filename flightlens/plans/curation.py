@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from flightlens.functions.parse import is_bad_int_text
 from flightlens.operators.delays import carrier_mean_delay
-from flightlens.operators.prepare import carrier_flights, parse_delays
+from flightlens.operators.prepare import carrier_flights, normalize_flights, parse_delays
 from flightlens.plans.oracle_sql import CARRIER_FLIGHTS_CTE, parsed
 from flightlens.session import bounded_broadcast, cut_lineage, read_stored, run_folder
 from flightlens.sources.csv_files import read_flights_csv, write_flights_csv_by_year
@@ -434,3 +434,8 @@ SELECT f.format, r.* FROM (VALUES ('parquet'), ('csv'), ('json')) f(format), r
 def log_entries(spark: SparkSession, log_path: str) -> list[str]:
     """The file names recorded in an incremental-load log, in no particular order."""
     return sorted(_read_log(spark, log_path))
+
+
+def normalized_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered row with the seven delay columns and Month parsed to int; nothing dropped."""
+    return normalize_flights(read_flight_records(spark, folder))

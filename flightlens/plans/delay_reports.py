@@ -653,3 +653,17 @@ SELECT a.iata, a.city, o.avg_taxi_out, i.avg_taxi_in,
        coalesce(o.departures_timed, 0) AS departures_timed, coalesce(i.arrivals_timed, 0) AS arrivals_timed
 FROM airport_list a LEFT JOIN o ON a.iata = o.iata LEFT JOIN i ON a.iata = i.iata
 """
+
+
+def udf_calendar_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar labels of every (Month, DayOfWeek) pair in flights, from the pandas UDFs.
+
+    The UDF labels are computed after the distinct pairs are found, so the
+    Python step sees one row per pair, not one per flight.
+    """
+    from flightlens.functions.label_udfs import month_name_udf, weekday_name_udf
+
+    pairs = load_tables(spark, folder).flights.select("Month", "DayOfWeek").distinct()
+    return pairs.select(
+        "Month", "DayOfWeek", month_name_udf("Month").alias("MonthName"), weekday_name_udf("DayOfWeek").alias("WeekDay")
+    )
