@@ -129,3 +129,22 @@ def test_least_delay_paths_match_dijkstra(spark, sf001):
         assert r["total_expected_delay"] == pytest.approx(dist[t], rel=1e-12)
         legs = list(zip(r["airports"][:-1], r["airports"][1:]))
         assert sum(costs[leg] for leg in legs) == pytest.approx(dist[t], rel=1e-12)
+
+
+def test_regressor_beats_the_training_mean_on_held_out_year(spark):
+    import os
+
+    from flightlens.operators.prepare import join_carriers, parse_delays
+    from flightlens.sources.tables import load_tables
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.1")
+    scored = md.arr_delay_regressor(spark, folder)
+    t = load_tables(spark, folder)
+    f = join_carriers(parse_delays(t.flights.select("Year", "UniqueCarrier", "ArrDelay"), ("ArrDelay",)), t.carriers)
+    train_mean = f.where((F.col("Year") <= 2007) & F.col("ArrDelay").isNotNull()).agg(F.avg("ArrDelay")).first()[0]
+    err = scored.select(
+        F.avg((F.col("ArrDelay") - F.col("predicted_arr_delay")) ** 2).alias("model"),
+        F.avg((F.col("ArrDelay") - F.lit(train_mean)) ** 2).alias("baseline"),
+    ).first()
+    assert err["model"] < err["baseline"]
