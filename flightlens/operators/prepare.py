@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlens.functions.parse import parse_int_text
 from flightlens.session import bounded_broadcast
@@ -23,9 +24,13 @@ EAST_COAST_AIRPORTS = ("ATL", "BOS", "BWI", "DCA", "IAD", "JFK")
 
 
 def parse_delays(flights: DataFrame, columns: Iterable[str] = DELAY_TEXT_COLUMNS) -> DataFrame:
-    """Replace each delay text column present in ``flights`` by its int value, in place."""
-    present = set(flights.columns)
-    return flights.withColumns({c: parse_int_text(c) for c in columns if c in present})
+    """Replace each delay text column present in ``flights`` by its int value, in place.
+
+    Columns that already hold integers (curated input) are left as they are.
+    """
+    text = {f.name for f in flights.schema.fields if isinstance(f.dataType, T.StringType)}
+    todo = {c: parse_int_text(c) for c in columns if c in text}
+    return flights.withColumns(todo) if todo else flights
 
 
 def normalize_flights(raw: DataFrame) -> DataFrame:

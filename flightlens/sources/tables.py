@@ -80,8 +80,20 @@ class FlightTables:
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns by name and cast each to its declared type."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the declared columns by name and cast each to its declared type.
+
+    Delay columns that are already stored as integers (a curated table
+    written by the ingest job) stay integers, so reports over curated data
+    skip text parsing altogether.
+    """
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    cols = []
+    for f in schema.fields:
+        if f.name in DELAY_TEXT_COLUMNS and isinstance(stored.get(f.name), T.IntegralType):
+            cols.append(F.col(f.name).cast("int").alias(f.name))
+        else:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
 
 
 def _table_path(folder: str, name: str) -> str:
@@ -103,10 +115,15 @@ def read_airports(spark: SparkSession, folder: str, name: str = "airport_list")
     return spark.read.parquet(_table_path(folder, name)).select(*AIRPORT_COLUMNS)
 
 
-def load_tables(spark: SparkSession, folder: str) -> FlightTables:
-    """Read all three tables from one folder."""
+def read_flight_table_at(spark: SparkSession, path: str) -> DataFrame:
+    """Read flight rows from any Parquet path (for example a Year-partitioned curated table)."""
+    return conform(spark.read.parquet(path), FLIGHT_SCHEMA)
+
+
+def load_tables(spark: SparkSession, folder: str, flights_path: str | None = None) -> FlightTables:
+    """Read all three tables from one folder; ``flights_path`` points at another flight table."""
     return FlightTables(
-        flights=read_flight_records(spark, folder),
+        flights=read_flight_table_at(spark, flights_path) if flights_path else read_flight_records(spark, folder),
         carriers=read_carriers(spark, folder),
         airports=read_airports(spark, folder),
     )

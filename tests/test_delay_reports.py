@@ -49,3 +49,23 @@ def test_report_matches_sql_sf001(spark, sf001, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql_odd(spark, odd, query, sql):
     assert_matches_sql(query(spark, odd), odd, sql)
+
+
+def test_reports_over_a_curated_table_skip_parsing(spark, odd, tmp_path):
+    from flightlens.operators.delays import carrier_mean_delay
+    from flightlens.operators.prepare import carrier_flights
+    from flightlens.plans.curation import ingest
+    from flightlens.sources.tables import load_tables, read_flight_records
+
+    ingest(read_flight_records(spark, odd), str(tmp_path / "curated"))
+    t = load_tables(spark, odd, flights_path=str(tmp_path / "curated"))
+    assert dict(t.flights.dtypes)["ArrDelay"] == "int"
+    report = carrier_mean_delay(carrier_flights(t.flights, t.carriers))
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        report.explain("formatted")
+    assert "regexp_extract" not in buf.getvalue()
+    assert_matches_sql(report, odd, dr.CARRIER_ARR_DELAY_SQL)
