@@ -10,7 +10,8 @@ Every job keeps its progress and state in a checkpoint folder under its
 output folder; stopping and restarting a job resumes after the last
 committed micro-batch. Sinks are written with ``foreachBatch`` in an
 idempotent way (merge by key, or overwrite of the batch's own partition), so
-a micro-batch replayed after a failure leaves the same result.
+a micro-batch replayed after a failure leaves the same result. Each job
+returns the progress reports of the micro-batches it ran.
 """
 
 from __future__ import annotations
@@ -49,12 +50,17 @@ def delivered_rows(spark: SparkSession, landing: str, files_per_batch: int = 32)
     )
 
 
-def _run(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; a rerun resumes from ``checkpoint``."""
+def _run(writer, checkpoint: str) -> list[dict]:
+    """Process everything available now, then stop; a rerun resumes from ``checkpoint``.
+
+    Returns the progress reports of the micro-batches run (row counts,
+    state-store sizes, watermark).
+    """
     q: StreamingQuery = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    return list(q.recentProgress)
 
 
 def merge_by_key(updates: DataFrame, table: str, keys: Sequence[str], partitions: Sequence[str]) -> None:
@@ -102,7 +108,7 @@ def _batch_sink(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, in
 # Ingest with corrections
 
 
-def stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = 32) -> None:
+def stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = 32) -> list[dict]:
     """Continuously merge delivered rows into the stored flight table.
 
     Each micro-batch is merged into ``<out>/flights`` with ``upsert`` (the
@@ -120,7 +126,7 @@ def stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per_bat
         batch.where(bad).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
 
     writer = delivered_rows(spark, landing, files_per_batch).writeStream.foreachBatch(_batch_sink(apply))
-    _run(writer, f"{base}/_checkpoints/ingest")
+    return _run(writer, f"{base}/_checkpoints/ingest")
 
 
 # --------------------------------------------------------------------------
@@ -129,7 +135,7 @@ def stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per_bat
 
 def stream_carrier_delay(
     spark: SparkSession, landing: str, carriers: DataFrame, out_dir: str, files_per_batch: int = 32
-) -> None:
+) -> list[dict]:
     """Running mean late-arrival delay per carrier, kept in the streaming state store.
 
     The aggregate has one row per carrier, so each micro-batch rewrites the
@@ -148,7 +154,7 @@ def stream_carrier_delay(
         batch.write.mode("overwrite").parquet(f"{base}/carrier_arr_delay")
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(apply)
-    _run(writer, f"{base}/_checkpoints/carrier_arr_delay")
+    return _run(writer, f"{base}/_checkpoints/carrier_arr_delay")
 
 
 # --------------------------------------------------------------------------
@@ -175,7 +181,7 @@ def utc_date(ts: str):
 
 def stream_daily_dest_delay(
     spark: SparkSession, landing: str, carriers: DataFrame, out_dir: str, files_per_batch: int = 32
-) -> None:
+) -> list[dict]:
     """Daily late-arrival delay per destination by flight date, dropping rows that arrive too late.
 
     A row is late when its ingest time is after ``late_cutoff``. The cut-off
@@ -207,7 +213,7 @@ def stream_daily_dest_delay(
         merge_by_key(updates, f"{base}/daily_dest_delay", ["Dest", "flight_date"], ["flight_month"])
 
     writer = agg.writeStream.outputMode("update").foreachBatch(apply)
-    _run(writer, f"{base}/_checkpoints/daily_dest_delay")
+    return _run(writer, f"{base}/_checkpoints/daily_dest_delay")
 
 
 # --------------------------------------------------------------------------
@@ -219,7 +225,7 @@ def days_late():
     return F.datediff(utc_date("ingest_ts"), _month_end())
 
 
-def stream_late_row_audit(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = 32) -> None:
+def stream_late_row_audit(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = 32) -> list[dict]:
     """Per delivered file: its rows, its late rows and the most days late, as rows arrive.
 
     One row per delivered file, so each micro-batch rewrites the whole audit
@@ -241,7 +247,7 @@ def stream_late_row_audit(spark: SparkSession, landing: str, out_dir: str, files
         out.write.mode("overwrite").parquet(f"{base}/late_row_audit")
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(apply)
-    _run(writer, f"{base}/_checkpoints/late_row_audit")
+    return _run(writer, f"{base}/_checkpoints/late_row_audit")
 
 
 # --------------------------------------------------------------------------
@@ -250,7 +256,7 @@ def stream_late_row_audit(spark: SparkSession, landing: str, out_dir: str, files
 
 def stream_hub_departures(
     spark: SparkSession, landing: str, out_dir: str, airport: str = "ORD", files_per_batch: int = 32
-) -> None:
+) -> list[dict]:
     """Scheduled departures and cancellations per flight date and hour at ``airport``.
 
     Every delivered row counts (also rows delivered months later), so no
@@ -272,4 +278,4 @@ def stream_hub_departures(
         merge_by_key(updates, f"{base}/hub_departures", ["flight_date", "hour"], ["flight_month"])
 
     writer = agg.writeStream.outputMode("update").foreachBatch(apply)
-    _run(writer, f"{base}/_checkpoints/hub_departures")
+    return _run(writer, f"{base}/_checkpoints/hub_departures")
