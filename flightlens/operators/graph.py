@@ -178,13 +178,24 @@ def fewest_hop_paths(
             F.concat("airports", F.array(F.col("_to"))).alias("airports")
         )
     paths = cut_lineage(paths)
-    labels = edges.select("src", "dst", label_struct.alias("_label"))
+    # Only services on shortest-path routes can label a leg; broadcast them
+    # after a size check so the expansion never shuffles by (hot) route.
+    on_paths = dag[0]
+    for d in dag[1:]:
+        on_paths = on_paths.unionByName(d)
+    labels = edges.select("src", "dst", label_struct.alias("_label")).join(
+        on_paths.select(F.col("_from").alias("src"), F.col("_to").alias("dst")).distinct(), ["src", "dst"], "left_semi"
+    )
+    labels = bounded_broadcast(cut_lineage(labels))
     out = paths.withColumn("flights", empty_flights)
     for i in range(reached_at):
         out = out.join(
             labels,
             (F.element_at("airports", i + 1) == labels["src"]) & (F.element_at("airports", i + 2) == labels["dst"]),
         ).select("airports", F.concat("flights", F.array("_label")).alias("flights"))
+        if i + 1 < reached_at:
+            # Each leg multiplies the rows; let adaptive execution spread them over tasks.
+            out = out.hint("rebalance")
     return out.select(F.lit(reached_at).alias("hops"), "airports", "flights").select(*out_cols)
 
 

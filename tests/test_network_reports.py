@@ -158,3 +158,43 @@ def test_pagerank_variants_match_power_iteration(spark, sf001):
     assert {a for (c, a) in per_carrier if c == carrier} == set(verts)
     for v in verts:
         assert per_carrier[(carrier, v)] == pytest.approx(want_c[v], rel=1e-9)
+
+
+def test_rno_stl_paths_match_brute_force_at_sf01(spark):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.1")
+    _, svc = duck_rows(
+        folder,
+        """SELECT DISTINCT f.Origin, f.Dest, f.UniqueCarrier, f.FlightNum FROM flight_records f
+           JOIN carrier_codes c ON f.UniqueCarrier = c.Code JOIN airport_list a ON f.Dest = a.iata
+           WHERE f.Origin IN (SELECT iata FROM airport_list) AND f.Dest <> 'SJC'""",
+    )
+    adj = {}
+    by_route = {}
+    for o, d, c, n in svc:
+        adj.setdefault(o, set()).add(d)
+        by_route.setdefault((o, d), []).append((c, n))
+    dist = _bfs(adj, "RNO")
+    want = []
+    if "STL" in dist and dist["STL"] <= 10:
+        hops = dist["STL"]
+
+        def walk(node, seq, legs):
+            if len(seq) - 1 == hops:
+                if node == "STL":
+                    want.append((hops, tuple(seq), tuple(legs)))
+                return
+            for nxt in adj.get(node, ()):
+                for lab in by_route[(node, nxt)]:
+                    walk(nxt, seq + [nxt], legs + [lab])
+
+        walk("RNO", ["RNO"], [])
+    got = [
+        (r["hops"], tuple(r["airports"]), tuple((f["UniqueCarrier"], f["FlightNum"]) for f in r["flights"]))
+        for r in nr.paths_rno_stl_avoid_sjc(spark, folder).collect()
+    ]
+    assert want
+    assert sorted(got) == sorted(want)
