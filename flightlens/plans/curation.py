@@ -300,12 +300,7 @@ def upsert(rows: DataFrame, table: str) -> None:
         wanted = [F.struct(*[F.lit(v) for v in t]) for t in touched]
         merged_input = rows.unionByName(current.where(keys.isin(*wanted)))
     merged = cut_lineage(latest_versions(merged_input))
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy(*TABLE_PARTITIONS).parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*TABLE_PARTITIONS).parquet(table)
 
 
 # --------------------------------------------------------------------------

@@ -83,12 +83,7 @@ def merge_by_key(updates: DataFrame, table: str, keys: Sequence[str], partitions
         kept = current.join(updates.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
     merged = cut_lineage(merged)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy(*partitions).parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(table)
 
 
 def _batch_sink(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
