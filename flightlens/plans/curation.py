@@ -25,6 +25,7 @@ from flightlens.operators.prepare import carrier_flights, normalize_flights, par
 from flightlens.plans.oracle_sql import CARRIER_FLIGHTS_CTE, parsed
 from flightlens.session import bounded_broadcast, cut_lineage, read_stored, run_folder
 from flightlens.sources.csv_files import read_flights_csv, write_flights_csv_by_year
+from flightlens.sources import versioned
 from flightlens.sources.sinks import REPORT_FORMATS, read_report, write_report
 from flightlens.sources.tables import DELAY_TEXT_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA, load_tables, read_flight_records
 
@@ -92,7 +93,7 @@ def ingest(raw: DataFrame, table_path: str) -> tuple[DataFrame, dict[str, int]]:
     number of unusable delay texts per column.
     """
     spark = raw.sparkSession
-    parse_delays(raw.select(*FLIGHT_COLUMNS)).write.mode("overwrite").partitionBy("Year").parquet(table_path)
+    parse_delays(raw.select(*FLIGHT_COLUMNS)).write.mode("errorifexists").partitionBy("Year").parquet(table_path)
     counts = unparsable_delay_counts(raw)
     return spark.read.parquet(table_path).select(*FLIGHT_COLUMNS), counts
 
@@ -106,7 +107,7 @@ def ingest_flight_files(spark: SparkSession, folder: str, out_dir: str | None =
     base = (out_dir or run_folder(spark, "ingest")).rstrip("/")
     table, counts = ingest(read_flight_records(spark, folder), f"{base}/flights")
     spark.createDataFrame(sorted(counts.items()), "column string, unparsable bigint").write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{base}/unparsable_delay_text")
     return table
 
@@ -156,7 +157,7 @@ def quarantine(flights: DataFrame, carriers: DataFrame, airports: DataFrame, out
     """
     flagged = flag_problems(flights.select(*FLIGHT_COLUMNS), carriers, airports)
     status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
-    flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(
+    flagged.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(
         f"{out_dir.rstrip('/')}/rows"
     )
     return f"{out_dir.rstrip('/')}/rows/status=clean", f"{out_dir.rstrip('/')}/rows/status=quarantined"
@@ -273,8 +274,11 @@ FROM r WHERE rn = 1
 
 
 def read_flight_table(spark: SparkSession, table: str) -> DataFrame:
-    """The stored flight table with delays parsed, in declared column order."""
-    return parse_delays(spark.read.parquet(table).select(*FLIGHT_COLUMNS))
+    """The current rows of a stored flight table, delays parsed, in declared column order."""
+    current = versioned.read_current(spark, table, TABLE_PARTITIONS, FLIGHT_SCHEMA)
+    if current is None:
+        return spark.createDataFrame([], typed_flight_schema())
+    return parse_delays(current.select(*FLIGHT_COLUMNS))
 
 
 def upsert(rows: DataFrame, table: str) -> None:
@@ -282,10 +286,11 @@ def upsert(rows: DataFrame, table: str) -> None:
 
     The table is partitioned by (Year, Month) and keeps delay text as
     delivered, so a later correction is compared on the same terms. Only
-    partitions that receive rows are read, merged and rewritten (dynamic
-    partition overwrite); the merged partitions are checkpointed first so
-    the write never reads the files it replaces. The merge keeps the latest
-    version per natural key, so applying the same rows twice is harmless.
+    the partitions that receive rows are read and merged; the merged
+    partitions are checkpointed and committed as a new run of the
+    append-only table (``sources.versioned``), so readers switch to them
+    at once and nothing is deleted. The merge keeps the latest version per
+    natural key, so applying the same rows twice gives the same table.
     """
     spark = rows.sparkSession
     rows = rows.select(*FLIGHT_COLUMNS)
@@ -293,14 +298,13 @@ def upsert(rows: DataFrame, table: str) -> None:
     if not touched:
         return
     merged_input = rows
-    stored = read_stored(spark, table)
-    if stored is not None:
-        current = stored.select(*FLIGHT_COLUMNS)
+    current = versioned.read_current(spark, table, TABLE_PARTITIONS, FLIGHT_SCHEMA)
+    if current is not None:
         keys = F.struct(*[F.col(c) for c in TABLE_PARTITIONS])
         wanted = [F.struct(*[F.lit(v) for v in t]) for t in touched]
-        merged_input = rows.unionByName(current.where(keys.isin(*wanted)))
+        merged_input = rows.unionByName(current.select(*FLIGHT_COLUMNS).where(keys.isin(*wanted)))
     merged = cut_lineage(latest_versions(merged_input))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*TABLE_PARTITIONS).parquet(table)
+    versioned.commit(merged, table, TABLE_PARTITIONS)
 
 
 # --------------------------------------------------------------------------

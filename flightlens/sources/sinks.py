@@ -10,7 +10,7 @@ REPORT_FORMATS = ("parquet", "csv", "json")
 
 def write_report(report: DataFrame, path: str, fmt: str) -> None:
     """Write ``report`` to the folder ``path`` in ``fmt`` (CSV with a header row)."""
-    w = report.write.mode("overwrite").format(fmt)
+    w = report.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         w = w.options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     w.save(path)

@@ -8,9 +8,11 @@ per micro-batch (``files_per_batch``).
 
 Every job keeps its progress and state in a checkpoint folder under its
 output folder; stopping and restarting a job resumes after the last
-committed micro-batch. Sinks are written with ``foreachBatch`` in an
-idempotent way (merge by key, or overwrite of the batch's own partition), so
-a micro-batch replayed after a failure leaves the same result. Each job
+committed micro-batch. Sinks are append-only versioned tables
+(``sources.versioned``) written with ``foreachBatch`` in an idempotent way
+(merge by key, or a new version of the batch's own partition), so a
+micro-batch replayed after a failure leaves the same result and nothing is
+ever deleted. Read results with ``sources.versioned.read_current``. Each job
 returns the progress reports of the micro-batches it ran.
 """
 
@@ -25,7 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlens.functions.parse import hhmm_hour, is_bad_int_text
 from flightlens.operators.prepare import join_carriers, late, parse_delays
 from flightlens.plans.curation import upsert
-from flightlens.session import cut_lineage, read_stored
+from flightlens.session import cut_lineage
+from flightlens.sources import versioned
 from flightlens.sources.tables import DELAY_TEXT_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 
 # A row is too late for the daily figures when it arrives more than this many
@@ -66,24 +69,23 @@ def _run(writer, checkpoint: str) -> list[dict]:
 def merge_by_key(updates: DataFrame, table: str, keys: Sequence[str], partitions: Sequence[str]) -> None:
     """Replace the rows of ``table`` whose ``keys`` appear in ``updates`` and add the new ones.
 
-    Only the partitions that ``updates`` touches are read and rewritten
-    (dynamic partition overwrite); the merged partitions are checkpointed
-    first so the write never reads the files it replaces. Merging the same
-    updates twice gives the same table.
+    Only the partitions that ``updates`` touches are read and merged; the
+    merged partitions are checkpointed and committed as a new run of the
+    append-only table (``sources.versioned``). Merging the same updates
+    twice gives the same table.
     """
     spark = updates.sparkSession
     touched = [tuple(r) for r in updates.select(*partitions).distinct().collect()]
     if not touched:
         return
     merged = updates
-    stored = read_stored(spark, table)
-    if stored is not None:
+    current = versioned.read_current(spark, table, partitions)
+    if current is not None:
         part = F.struct(*[F.col(c) for c in partitions])
-        current = stored.where(part.isin(*[F.struct(*[F.lit(v) for v in t]) for t in touched]))
+        current = current.where(part.isin(*[F.struct(*[F.lit(v) for v in t]) for t in touched]))
         kept = current.join(updates.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
-    merged = cut_lineage(merged)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(table)
+    versioned.commit(cut_lineage(merged), table, partitions)
 
 
 def _batch_sink(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -108,7 +110,8 @@ def stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per_bat
 
     Each micro-batch is merged into ``<out>/flights`` with ``upsert`` (the
     latest delivered version per natural key wins), and its rows with
-    unusable delay text are also written to ``<out>/quarantine/batch_id=N``.
+    unusable delay text are also committed to ``<out>/quarantine`` under
+    their ``batch_id``, so a replayed batch replaces its own rows.
     """
     base = out_dir.rstrip("/")
     table, quarantine = f"{base}/flights", f"{base}/quarantine"
@@ -118,7 +121,7 @@ def stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per_bat
         bad = F.lit(False)
         for c in DELAY_TEXT_COLUMNS:
             bad = bad | is_bad_int_text(c)
-        batch.where(bad).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        versioned.commit(batch.where(bad).withColumn("batch_id", F.lit(batch_id)), quarantine, ["batch_id"])
 
     writer = delivered_rows(spark, landing, files_per_batch).writeStream.foreachBatch(_batch_sink(apply))
     return _run(writer, f"{base}/_checkpoints/ingest")
@@ -133,8 +136,8 @@ def stream_carrier_delay(
 ) -> list[dict]:
     """Running mean late-arrival delay per carrier, kept in the streaming state store.
 
-    The aggregate has one row per carrier, so each micro-batch rewrites the
-    whole (small) result table at ``<out>/carrier_arr_delay``.
+    The aggregate has one row per carrier, so each micro-batch commits a new
+    version of the whole (small) result table at ``<out>/carrier_arr_delay``.
     """
     base = out_dir.rstrip("/")
     rows = parse_delays(delivered_rows(spark, landing, files_per_batch).select("UniqueCarrier", "ArrDelay"), ("ArrDelay",))
@@ -146,7 +149,7 @@ def stream_carrier_delay(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/carrier_arr_delay")
+        versioned.commit(batch, f"{base}/carrier_arr_delay", [])
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(apply)
     return _run(writer, f"{base}/_checkpoints/carrier_arr_delay")
@@ -223,8 +226,8 @@ def days_late():
 def stream_late_row_audit(spark: SparkSession, landing: str, out_dir: str, files_per_batch: int = 32) -> list[dict]:
     """Per delivered file: its rows, its late rows and the most days late, as rows arrive.
 
-    One row per delivered file, so each micro-batch rewrites the whole audit
-    table at ``<out>/late_row_audit``.
+    One row per delivered file, so each micro-batch commits a new version of
+    the whole audit table at ``<out>/late_row_audit``.
     """
     base = out_dir.rstrip("/")
     rows = delivered_rows(spark, landing, files_per_batch).select("source_file", "Year", "Month", "ingest_ts")
@@ -239,7 +242,7 @@ def stream_late_row_audit(spark: SparkSession, landing: str, out_dir: str, files
             "source_file", "rows", "late_rows",
             F.greatest(F.coalesce(F.col("_max_days"), F.lit(0)), F.lit(0)).cast("int").alias("max_days_late"),
         )
-        out.write.mode("overwrite").parquet(f"{base}/late_row_audit")
+        versioned.commit(out, f"{base}/late_row_audit", [])
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(apply)
     return _run(writer, f"{base}/_checkpoints/late_row_audit")

@@ -16,7 +16,7 @@ from tests.conftest import assert_matches_sql, assert_same_rows, duck_rows, rows
 def test_csv_round_trip_keeps_every_row(spark, odd, tmp_path):
     out = str(tmp_path / "csv")
     back = cu.flights_csv_round_trip(spark, odd, out_dir=out)
-    typed = cu.read_flight_table(spark, os.path.join(odd, "flight_records.parquet"))
+    typed = cu.normalized_flights(spark, odd)
     # A code spelled NA is indistinguishable from a missing value in this format.
     na_codes = [c for c in ("UniqueCarrier", "TailNum", "Origin", "Dest", "CancellationCode", "source_file")]
     for c in na_codes:

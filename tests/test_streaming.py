@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flightlens.plans.curation import latest_versions, read_flight_table
 from flightlens.sources.tables import FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from flightlens.sources import versioned
 from flightlens.streaming import flight_stream as fs
 
 UTC = dt.timezone.utc
@@ -97,14 +98,14 @@ def test_stream_ingest_keeps_latest_version(spark, landing, tmp_path):
     assert got == want
     aa10 = [r for r in got if r[9] == 10]
     assert len(aa10) == 1 and aa10[0][14] == 45
-    bad = spark.read.parquet(f"{out}/quarantine")
+    bad = versioned.read_current(spark, f"{out}/quarantine", ["batch_id"])
     assert sorted(r["FlightNum"] for r in bad.collect()) == [20]
 
 
 def test_carrier_means_survive_restart(spark, landing, tmp_path):
     carriers = spark.createDataFrame([("AA", "Alpha Air"), ("BB", "Beta Air")], "Code string, Description string")
     out = _two_runs(landing, tmp_path, lambda l, o: fs.stream_carrier_delay(spark, l, carriers, o, 1))
-    got = {r["UniqueCarrier"]: (r["AverageArrivalDelay"], r["late_arrivals"]) for r in spark.read.parquet(f"{out}/carrier_arr_delay").collect()}
+    got = {r["UniqueCarrier"]: (r["AverageArrivalDelay"], r["late_arrivals"]) for r in versioned.read_current(spark, f"{out}/carrier_arr_delay", []).collect()}
     # AA late arrivals: 30, 30 (a repeat counts), 45 (the correction), 90 (the late row).
     assert got == {"AA": (pytest.approx(195 / 4), 4), "BB": (8.0, 1)}
 
@@ -112,7 +113,7 @@ def test_carrier_means_survive_restart(spark, landing, tmp_path):
 def test_daily_dest_delay_drops_late_rows(spark, landing, tmp_path):
     carriers = spark.createDataFrame([("AA", "Alpha Air"), ("BB", "Beta Air")], "Code string, Description string")
     out = _two_runs(landing, tmp_path, lambda l, o: fs.stream_daily_dest_delay(spark, l, carriers, o, 1))
-    got = {(r["Dest"], r["flight_date"]): (r["late_arrivals"], r["avg_arr_delay"]) for r in spark.read.parquet(f"{out}/daily_dest_delay").collect()}
+    got = {(r["Dest"], r["flight_date"]): (r["late_arrivals"], r["avg_arr_delay"]) for r in versioned.read_current(spark, f"{out}/daily_dest_delay", ["flight_month"]).collect()}
     assert got == {
         ("SFO", dt.date(2008, 1, 5)): (3, pytest.approx(35.0)),
         ("JFK", dt.date(2008, 1, 6)): (1, 8.0),
@@ -121,7 +122,7 @@ def test_daily_dest_delay_drops_late_rows(spark, landing, tmp_path):
 
 def test_late_row_audit(spark, landing, tmp_path):
     out = _two_runs(landing, tmp_path, lambda l, o: fs.stream_late_row_audit(spark, l, o, 1))
-    got = {r["source_file"]: (r["rows"], r["late_rows"], r["max_days_late"]) for r in spark.read.parquet(f"{out}/late_row_audit").collect()}
+    got = {r["source_file"]: (r["rows"], r["late_rows"], r["max_days_late"]) for r in versioned.read_current(spark, f"{out}/late_row_audit", []).collect()}
     assert got == {
         "ontime_200801.csv": (4, 0, 2),
         "revised_200801.csv": (1, 0, 20),
@@ -132,7 +133,7 @@ def test_late_row_audit(spark, landing, tmp_path):
 
 def test_hub_departures(spark, landing, tmp_path):
     out = _two_runs(landing, tmp_path, lambda l, o: fs.stream_hub_departures(spark, l, o, "SFO", 1))
-    got = [tuple(r) for r in spark.read.parquet(f"{out}/hub_departures").select("flight_date", "hour", "departures", "cancelled").collect()]
+    got = [tuple(r) for r in versioned.read_current(spark, f"{out}/hub_departures", ["flight_month"]).select("flight_date", "hour", "departures", "cancelled").collect()]
     assert got == [(dt.date(2008, 2, 3), 8, 2, 2)]
 
 
