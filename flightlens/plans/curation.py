@@ -15,13 +15,13 @@ the lists. These jobs turn them into a typed, keyed flight table:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlens.functions.parse import is_bad_int_text
 from flightlens.operators.delays import carrier_mean_delay
-from flightlens.operators.prepare import carrier_flights, normalize_flights, parse_delays
+from flightlens.operators.prepare import carrier_flights, join_carriers, normalize_flights, parse_delays
 from flightlens.plans.oracle_sql import CARRIER_FLIGHTS_CTE, parsed
 from flightlens.session import bounded_broadcast, cut_lineage, read_stored, run_folder
 from flightlens.sources.csv_files import read_flights_csv, write_flights_csv_by_year
@@ -438,3 +438,76 @@ def log_entries(spark: SparkSession, log_path: str) -> list[str]:
 def normalized_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered row with the seven delay columns and Month parsed to int; nothing dropped."""
     return normalize_flights(read_flight_records(spark, folder))
+
+
+# --------------------------------------------------------------------------
+# Aircraft rotations
+
+
+def valid_tail(c: str = "TailNum"):
+    """A registration that can identify one aircraft: 2 to 10 letters and digits, with both.
+
+    Placeholders such as ``0``, ``000000`` or ``UNKNOW`` and overlong junk fail,
+    which also keeps them from forming one huge group per day.
+    """
+    t = F.col(c)
+    return (
+        t.isNotNull()
+        & (F.length(t) >= 2)
+        & (F.length(t) <= 10)
+        & t.rlike("^[A-Z0-9]+$")
+        & t.rlike("[A-Z]")
+        & t.rlike("[0-9]")
+    )
+
+
+def late_aircraft_knock_on(spark: SparkSession, folder: str, late_minutes: int = 15) -> DataFrame:
+    """How a late inbound aircraft delays its next departure, per carrier.
+
+    Each flight is taken in its latest delivered version. Legs of one
+    aircraft (valid TailNum) on one day are ordered by scheduled departure;
+    for every leg after the first, the previous leg's arrival delay decides
+    whether it follows a late (``late_minutes`` or more) or an on-time
+    arrival. Reported per listed carrier: leg counts and mean departure
+    delay after each. The window is partitioned by aircraft and day, so a
+    group is one day of one aircraft.
+    """
+    t = load_tables(spark, folder)
+    legs = parse_delays(latest_versions(t.flights), ("ArrDelay", "DepDelay")).where(
+        valid_tail() & (F.col("Cancelled") == 0)
+    )
+    day = Window.partitionBy("TailNum", "Year", "Month", "DayofMonth").orderBy(
+        "CRSDepTime", "UniqueCarrier", "FlightNum", "Origin", "Dest"
+    )
+    legs = legs.withColumn("prev_arr", F.lag("ArrDelay").over(day)).where(
+        F.col("prev_arr").isNotNull() & F.col("DepDelay").isNotNull()
+    )
+    legs = join_carriers(legs.select("UniqueCarrier", "prev_arr", "DepDelay"), t.carriers)
+    after_late = F.col("prev_arr") >= late_minutes
+    return legs.groupBy("UniqueCarrier").agg(
+        F.count(F.when(after_late, 1)).alias("legs_after_late"),
+        F.avg(F.when(after_late, F.col("DepDelay"))).alias("dep_delay_after_late"),
+        F.count(F.when(~after_late, 1)).alias("legs_after_on_time"),
+        F.avg(F.when(~after_late, F.col("DepDelay"))).alias("dep_delay_after_on_time"),
+    )
+
+
+LATE_AIRCRAFT_KNOCK_ON_SQL = f"""
+WITH lv AS ({LATEST_VERSIONS_SQL}),
+legs AS (
+  SELECT *, lag(ArrDelay) OVER (PARTITION BY TailNum, Year, Month, DayofMonth
+                                ORDER BY CRSDepTime NULLS FIRST, UniqueCarrier NULLS FIRST,
+                                         FlightNum NULLS FIRST, Origin NULLS FIRST, Dest NULLS FIRST) AS prev_arr
+  FROM lv
+  WHERE TailNum IS NOT NULL AND length(TailNum) BETWEEN 2 AND 10
+    AND regexp_matches(TailNum, '^[A-Z0-9]+$') AND regexp_matches(TailNum, '[A-Z]')
+    AND regexp_matches(TailNum, '[0-9]') AND Cancelled = 0)
+SELECT l.UniqueCarrier,
+       count(*) FILTER (WHERE prev_arr >= 15) AS legs_after_late,
+       avg(DepDelay) FILTER (WHERE prev_arr >= 15) AS dep_delay_after_late,
+       count(*) FILTER (WHERE prev_arr < 15) AS legs_after_on_time,
+       avg(DepDelay) FILTER (WHERE prev_arr < 15) AS dep_delay_after_on_time
+FROM legs l JOIN carrier_codes c ON l.UniqueCarrier = c.Code
+WHERE prev_arr IS NOT NULL AND DepDelay IS NOT NULL
+GROUP BY l.UniqueCarrier
+"""

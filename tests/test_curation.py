@@ -117,3 +117,8 @@ def test_ingest_and_round_trip_match_sql(spark, odd, tmp_path):
 
 def test_export_matches_sql(spark, odd, tmp_path):
     assert_matches_sql(cu.export_report_tables(spark, odd, out_dir=str(tmp_path)), odd, cu.EXPORT_REPORT_TABLES_SQL)
+
+
+def test_late_aircraft_knock_on_matches_sql(spark, odd, sf001):
+    assert_matches_sql(cu.late_aircraft_knock_on(spark, odd), odd, cu.LATE_AIRCRAFT_KNOCK_ON_SQL)
+    assert_matches_sql(cu.late_aircraft_knock_on(spark, sf001), sf001, cu.LATE_AIRCRAFT_KNOCK_ON_SQL)
