@@ -10,7 +10,9 @@ the lists. These jobs turn them into a typed, keyed flight table:
 * ``latest_versions`` / ``upsert``: one row per flight, the latest delivered
   version, merged into a stored table partition by partition;
 * ``incremental_load``: delivered files applied in batches with a durable
-  log of applied files, so a stopped run resumes where it stopped.
+  log of applied files, so a stopped run resumes where it stopped;
+* ``late_aircraft_knock_on``: how a late inbound aircraft delays its next
+  leg, over the latest version of each flight.
 """
 
 from __future__ import annotations
