@@ -96,3 +96,32 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "EqualTo(Origin,SFO)" in plan
     edges = _plan(nr.flight_edge_frame(nr.load_tables(spark, sf001), year=2008).select("src"))
     assert "EqualTo(Year,2008)" in edges
+
+
+def test_broadcast_only_below_the_size_bound(spark):
+    from flightlens.session import bounded_broadcast
+
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    prev = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = _plan(big.join(bounded_broadcast(small, max_rows=10), "k"))
+        unhinted = _plan(big.join(bounded_broadcast(small, max_rows=9), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prev)
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in unhinted and "SortMergeJoin" in unhinted
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 7), st.integers(0, 7)), min_size=1, max_size=25))
+def test_pagerank_ranks_sum_to_vertex_count(spark, pairs):
+    from flightlens.operators.graph import pagerank, weighted_routes
+
+    v = spark.createDataFrame([(f"v{i}",) for i in range(9)], "id string")
+    e = spark.createDataFrame([(f"v{a}", f"v{b}") for a, b in pairs], "src string, dst string")
+    ranks = [r["pagerank"] for r in pagerank(v, weighted_routes(e)).collect()]
+    assert len(ranks) == 9
+    assert sum(ranks) == pytest.approx(9.0)
+    assert min(ranks) > 0
