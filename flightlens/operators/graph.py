@@ -134,7 +134,7 @@ def fewest_hop_paths(
     edges = cut_lineage(edges.distinct())
     routes = cut_lineage(distinct_routes(edges))
     r = bounded_broadcast(routes.select(F.col("src").alias("_from"), F.col("dst").alias("_to")))
-    levels = [cut_lineage(src_vertex.select("id"))]
+    levels = [src_vertex.select("id")]
     visited = levels[0]
     reached_at = None
     for h in range(1, max_hops + 1):
