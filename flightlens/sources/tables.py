@@ -84,12 +84,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
     Delay columns that are already stored as integers (a curated table
     written by the ingest job) stay integers, so reports over curated data
-    skip text parsing altogether.
+    skip text parsing altogether. A declared column the data lacks reads as
+    NULL; extra columns are ignored.
     """
     stored = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for f in schema.fields:
-        if f.name in DELAY_TEXT_COLUMNS and isinstance(stored.get(f.name), T.IntegralType):
+        if f.name not in stored:
+            # Files from before a column existed read it as missing.
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif f.name in DELAY_TEXT_COLUMNS and isinstance(stored.get(f.name), T.IntegralType):
             cols.append(F.col(f.name).cast("int").alias(f.name))
         else:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))

@@ -69,3 +69,14 @@ def test_reports_over_a_curated_table_skip_parsing(spark, odd, tmp_path):
         report.explain("formatted")
     assert "regexp_extract" not in buf.getvalue()
     assert_matches_sql(report, odd, dr.CARRIER_ARR_DELAY_SQL)
+
+
+def test_tables_missing_columns_read_as_null(spark, tmp_path):
+    from flightlens.sources.tables import conform, FLIGHT_SCHEMA
+
+    # Made-up rows for the test: an older layout without the cause columns, plus an extra column.
+    df = spark.createDataFrame([(2008, 1, "AA", " 7", "x")], "Year int, Month int, UniqueCarrier string, ArrDelay string, extra string")
+    out = conform(df, FLIGHT_SCHEMA)
+    assert out.columns == [f.name for f in FLIGHT_SCHEMA.fields]
+    row = out.first()
+    assert row["ArrDelay"] == " 7" and row["CarrierDelay"] is None and row["Year"] == 2008
