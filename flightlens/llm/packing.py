@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.llm.common import map_rows, stored
-from flightlens.llm.tokens import ID_BYTES, encoder
+from flightlens.llm.tokens import ID_BYTES, encode_rows
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -114,9 +114,8 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFram
     """
 
     def work(rows):
-        encode, end, step = encoder(tokenizer).encode, end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
-        for doc_id, text in rows:
-            ids = encode(text) + end
+        step = capacity * ID_BYTES
+        for doc_id, ids in encode_rows(rows, tokenizer, end_id):
             ends = range(len(ids) % step or step, len(ids) + 1, step) if len(ids) > step else (len(ids),)
             start = 0
             for piece, stop in enumerate(ends):

@@ -3,8 +3,9 @@
 A store is a folder of shards. Each shard holds the documents of one range of ids, in
 ascending order, as two files:
 
-* ``<shard>.ids``: the ids of all its documents end to end, little-endian unsigned 32-bit
-  integers without any header, so any reader can map the file into memory;
+* ``<shard>.ids``: the ids of all its documents end to end, little-endian unsigned
+  integers without any header, so any reader can map the file into memory; 16 bits each if the
+  vocabulary fits, else 32;
 * ``<shard>.idx``: a numpy archive with the documents' keys and offsets in file order, and a
   minimal perfect hash over the distinct keys. The hash sends each key to its own slot of a
   table as long as the keys; the slot holds a 32-bit fingerprint of the key, which tells an
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.llm.common import map_rows
-from flightlens.llm.tokens import ID_BYTES, encoder
+from flightlens.llm.tokens import ID_BYTES, encode_rows, vocabulary_size
 
 _SHARD = "shard int, file string, n_docs long, n_ids long"
 _KEYS_PER_BUCKET = 4
@@ -111,6 +112,7 @@ class Shard:
         with self.files.open_input_stream(f"{self.path}.idx") as f:
             index = np.load(io.BytesIO(f.read()))
         self.keys, self.keyed, self.offsets = index["keys"], index["keyed"], index["offsets"]
+        self.kind = np.dtype(str(index["kind"]))
         self.index = KeyIndex(index["seeds"], index["fingerprints"], index["values"])
 
     def number(self, key: int) -> int:
@@ -121,14 +123,14 @@ class Shard:
         """The ids of one document, read from its place in the file."""
         start, stop = self.offsets[number : number + 2].tolist()
         with self.files.open_input_file(f"{self.path}.ids") as f:
-            f.seek(start * ID_BYTES)
-            return np.frombuffer(f.read((stop - start) * ID_BYTES), "<u4")
+            f.seek(start * self.kind.itemsize)
+            return np.frombuffer(f.read((stop - start) * self.kind.itemsize), self.kind).astype("<u4")
 
-    def stream(self) -> Iterator[bytes]:
+    def stream(self) -> Iterator[np.ndarray]:
         """The ids of every document in file order."""
         with self.files.open_input_stream(f"{self.path}.ids", buffer_size=1 << 20) as f:
             for n in np.diff(self.offsets).tolist():
-                yield f.read(n * ID_BYTES)
+                yield np.frombuffer(f.read(n * self.kind.itemsize), self.kind).astype("<u4")
 
 
 def write_store(docs: DataFrame, folder: str, tokenizer: str, *, end_id: int = 1, shards: int | None = None) -> None:
@@ -145,14 +147,13 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, *, end_id: int = 1
 
     def work(rows):
         name, keys, offsets = f"shard-{uuid.uuid4().hex}", [], [0]
+        kind = "<u2" if max(vocabulary_size(tokenizer), end_id + 1) <= 1 << 16 else "<u4"
         files, root = _open(folder)
         files.create_dir(root, recursive=True)
-        encode, end = encoder(tokenizer).encode, end_id.to_bytes(ID_BYTES, "little")
         shard = None
         with files.open_output_stream(f"{root}/{name}.ids", buffer_size=1 << 20) as f:
-            for shard, doc_id, text in rows:
-                ids = encode(text) + end
-                f.write(ids)
+            for shard, doc_id, ids in encode_rows(rows, tokenizer, end_id):
+                f.write(np.frombuffer(ids, "<u4").astype(kind).tobytes())
                 keys.append(doc_id)
                 offsets.append(offsets[-1] + len(ids) // ID_BYTES)
         if shard is None:
@@ -164,7 +165,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, *, end_id: int = 1
         with files.open_output_stream(f"{root}/{name}.idx") as f:
             held = io.BytesIO()
             np.savez(
-                held, keys=stored, keyed=keyed, offsets=np.array(offsets, np.int64),
+                held, keys=stored, keyed=keyed, offsets=np.array(offsets, np.int64), kind=np.array(kind),
                 seeds=index.seeds, fingerprints=index.fingerprints, values=index.values,
             )
             f.write(held.getbuffer())
@@ -198,7 +199,7 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
             found = (first >= 0) & (shard.keys[first] == shard.keys)
             columns = shard.keys.tolist(), shard.keyed.tolist(), shard.offsets.tolist(), found.tolist()
             for key, keyed, offset, hit, ids in zip(*columns, shard.stream()):
-                yield key if keyed else None, start + offset, len(ids) // ID_BYTES, zlib.crc32(ids), hit if keyed else None
+                yield key if keyed else None, start + offset, len(ids), zlib.crc32(ids), hit if keyed else None
 
     table = manifest(spark, folder)
     shards = max(1, table.count())
