@@ -409,7 +409,7 @@ def personalized_pagerank(
 
 
 def least_cost_paths(
-    vertices: DataFrame, costs: DataFrame, source: str, max_hops: int = 10
+    vertices: DataFrame, costs: DataFrame, source: str
 ) -> DataFrame:
     """Cheapest directed path from ``source`` to every reachable vertex (Bellman-Ford).
 
@@ -417,7 +417,8 @@ def least_cost_paths(
     route. Each round relaxes every route out of the vertices improved in
     the last round; the best label per vertex is an arg-min written as
     ``min(struct(cost, hops, path))``, so ties go to fewer hops, then to the
-    smaller path. Stops when no label improves or after ``max_hops`` rounds.
+    smaller path. Costs are non-negative, so the rounds end once no label
+    improves, after at most as many rounds as there are vertices.
     Columns: ``id``, ``cost``, ``hops``, ``path`` (vertex ids from the source).
     """
     ids = vertices.select("id").distinct()
@@ -432,7 +433,7 @@ def least_cost_paths(
         )
     )
     changed = best
-    for _ in range(max_hops):
+    while True:
         offers = changed.join(c, "id").select(
             F.col("_to").alias("id"),
             (F.col("cost") + F.col("_w")).alias("cost"),
@@ -452,6 +453,5 @@ def least_cost_paths(
         improved = cut_lineage(improved)
         best = merged
         if improved.isEmpty():
-            break
+            return best
         changed = improved
-    return best

@@ -53,7 +53,7 @@ def flights_csv_round_trip(spark: SparkSession, folder: str, out_dir: str | None
     """Write flights as one CSV file per year (``NA`` for missing), read the folder back and parse it."""
     path = out_dir or run_folder(spark, "flights-csv")
     write_flights_csv_by_year(read_flight_records(spark, folder), path)
-    return read_flights_csv(spark, f"{path.rstrip('/')}/file_year=*/*.csv")
+    return read_flights_csv(spark, f"{path.rstrip('/')}/file_year=*/*.csv", coded=True)
 
 
 def _typed_select(code_na_to_null: bool) -> str:
@@ -289,7 +289,7 @@ def upsert(rows: DataFrame, table: str) -> None:
     The table is partitioned by (Year, Month) and keeps delay text as
     delivered, so a later correction is compared on the same terms. Only
     the partitions that receive rows are read and merged; the merged
-    partitions are checkpointed and committed as a new run of the
+    partitions are written once, as a new run of the
     append-only table (``sources.versioned``), so readers switch to them
     at once and nothing is deleted. The merge keeps the latest version per
     natural key, so applying the same rows twice gives the same table.
@@ -305,8 +305,7 @@ def upsert(rows: DataFrame, table: str) -> None:
         keys = F.struct(*[F.col(c) for c in TABLE_PARTITIONS])
         wanted = [F.struct(*[F.lit(v) for v in t]) for t in touched]
         merged_input = rows.unionByName(current.select(*FLIGHT_COLUMNS).where(keys.isin(*wanted)))
-    merged = cut_lineage(latest_versions(merged_input))
-    versioned.commit(merged, table, TABLE_PARTITIONS)
+    versioned.commit(latest_versions(merged_input), table, TABLE_PARTITIONS)
 
 
 # --------------------------------------------------------------------------
@@ -468,22 +467,23 @@ def late_aircraft_knock_on(spark: SparkSession, folder: str, late_minutes: int =
 
     Each flight is taken in its latest delivered version. Legs of one
     aircraft (valid TailNum) on one day are ordered by scheduled departure;
-    for every leg after the first, the previous leg's arrival delay decides
+    for every leg that leaves from where the one before it landed, that leg's arrival delay decides
     whether it follows a late (``late_minutes`` or more) or an on-time
     arrival. Reported per listed carrier: leg counts and mean departure
     delay after each. The window is partitioned by aircraft and day, so a
     group is one day of one aircraft.
     """
     t = load_tables(spark, folder)
-    legs = parse_delays(latest_versions(t.flights), ("ArrDelay", "DepDelay")).where(
-        valid_tail() & (F.col("Cancelled") == 0)
+    latest = latest_versions(t.flights).where(valid_tail() & (F.col("Cancelled") == 0))
+    legs = parse_delays(latest, ("ArrDelay", "DepDelay")).select(
+        "TailNum", "Year", "Month", "DayofMonth", "CRSDepTime", "UniqueCarrier", "FlightNum", "Origin", "Dest",
+        "ArrDelay", "DepDelay",
     )
     day = Window.partitionBy("TailNum", "Year", "Month", "DayofMonth").orderBy(
         "CRSDepTime", "UniqueCarrier", "FlightNum", "Origin", "Dest"
     )
-    legs = legs.withColumn("prev_arr", F.lag("ArrDelay").over(day)).where(
-        F.col("prev_arr").isNotNull() & F.col("DepDelay").isNotNull()
-    )
+    legs = legs.withColumn("prev_arr", F.lag("ArrDelay").over(day)).withColumn("prev_dest", F.lag("Dest").over(day))
+    legs = legs.where((F.col("prev_dest") == F.col("Origin")) & F.col("prev_arr").isNotNull() & F.col("DepDelay").isNotNull())
     legs = join_carriers(legs.select("UniqueCarrier", "prev_arr", "DepDelay"), t.carriers)
     after_late = F.col("prev_arr") >= late_minutes
     return legs.groupBy("UniqueCarrier").agg(
@@ -497,19 +497,20 @@ def late_aircraft_knock_on(spark: SparkSession, folder: str, late_minutes: int =
 LATE_AIRCRAFT_KNOCK_ON_SQL = f"""
 WITH lv AS ({LATEST_VERSIONS_SQL}),
 legs AS (
-  SELECT *, lag(ArrDelay) OVER (PARTITION BY TailNum, Year, Month, DayofMonth
-                                ORDER BY CRSDepTime NULLS FIRST, UniqueCarrier NULLS FIRST,
-                                         FlightNum NULLS FIRST, Origin NULLS FIRST, Dest NULLS FIRST) AS prev_arr
+  SELECT *, lag(ArrDelay) OVER day AS prev_arr, lag(Dest) OVER day AS prev_dest
   FROM lv
   WHERE TailNum IS NOT NULL AND length(TailNum) BETWEEN 2 AND 10
     AND regexp_matches(TailNum, '^[A-Z0-9]+$') AND regexp_matches(TailNum, '[A-Z]')
-    AND regexp_matches(TailNum, '[0-9]') AND Cancelled = 0)
+    AND regexp_matches(TailNum, '[0-9]') AND Cancelled = 0
+  WINDOW day AS (PARTITION BY TailNum, Year, Month, DayofMonth
+                 ORDER BY CRSDepTime NULLS FIRST, UniqueCarrier NULLS FIRST,
+                          FlightNum NULLS FIRST, Origin NULLS FIRST, Dest NULLS FIRST))
 SELECT l.UniqueCarrier,
        count(*) FILTER (WHERE prev_arr >= 15) AS legs_after_late,
        avg(DepDelay) FILTER (WHERE prev_arr >= 15) AS dep_delay_after_late,
        count(*) FILTER (WHERE prev_arr < 15) AS legs_after_on_time,
        avg(DepDelay) FILTER (WHERE prev_arr < 15) AS dep_delay_after_on_time
 FROM legs l JOIN carrier_codes c ON l.UniqueCarrier = c.Code
-WHERE prev_arr IS NOT NULL AND DepDelay IS NOT NULL
+WHERE prev_dest = Origin AND prev_arr IS NOT NULL AND DepDelay IS NOT NULL
 GROUP BY l.UniqueCarrier
 """

@@ -30,6 +30,7 @@ from flightlens.operators.graph import (
 )
 from flightlens.operators.prepare import join_carriers, join_dest_airport, keep_listed_origin, late, parse_delays
 from flightlens.plans.oracle_sql import parsed
+from flightlens.session import cut_lineage
 from flightlens.sources.tables import FlightTables, load_tables
 
 EDGE_COLUMNS = ("src", "dst", "dstCity", "UniqueCarrier", "FlightNum", "Month", "ArrDelay", "DepDelay")
@@ -309,9 +310,11 @@ def top_pagerank(ranks: DataFrame, k: int) -> DataFrame:
     return ranks.orderBy(F.round("pagerank", 9).desc(), F.col("id").asc()).limit(k)
 
 
-def airport_pagerank_top20(spark: SparkSession, folder: str, k: int = 20, months_before: int = 3) -> DataFrame:
-    """Twenty airports with the highest traffic-weighted PageRank over January and February."""
-    return top_pagerank(airport_pagerank(load_tables(spark, folder), months_before), k)
+def airport_pagerank_top20(
+    spark: SparkSession, folder: str, k: int = 20, months_before: int = 3, year: int | None = None
+) -> DataFrame:
+    """Twenty airports with the highest traffic-weighted PageRank over January and February, of one year or all."""
+    return top_pagerank(airport_pagerank(load_tables(spark, folder), months_before, year), k)
 
 
 def airport_pagerank_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,11 +330,11 @@ def monthly_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     airport into the twelve months and keeping the months that have edges.
     """
     t = load_tables(spark, folder)
-    e = _ranked_edges(t).select("Month", "src", "dst")
-    months = e.select("Month").distinct()
+    routes = cut_lineage(weighted_routes(_ranked_edges(t), ["Month"]))
+    months = routes.select("Month").distinct()
     v = vertex_frame(t).select("id", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("Month"))
     v = v.join(months, "Month", "left_semi")
-    ranks = pagerank(v, weighted_routes(e, ["Month"]), group=["Month"])
+    ranks = pagerank(v, routes, group=["Month"])
     return ranks.select("Month", F.col("id").alias("airport"), "pagerank")
 
 
@@ -352,11 +355,9 @@ def carrier_network_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     A carrier's vertices are the airports at either end of its edges.
     """
     t = load_tables(spark, folder)
-    e = _ranked_edges(t).select("UniqueCarrier", "src", "dst")
-    v = e.select("UniqueCarrier", F.col("src").alias("id")).unionByName(
-        e.select("UniqueCarrier", F.col("dst").alias("id"))
-    ).distinct()
-    ranks = pagerank(v, weighted_routes(e, ["UniqueCarrier"]), group=["UniqueCarrier"])
+    routes = cut_lineage(weighted_routes(_ranked_edges(t), ["UniqueCarrier"]))
+    v = routes.select("UniqueCarrier", F.explode(F.array("src", "dst")).alias("id")).distinct()
+    ranks = pagerank(v, routes, group=["UniqueCarrier"])
     return ranks.select("UniqueCarrier", F.col("id").alias("airport"), "pagerank")
 
 
@@ -377,7 +378,7 @@ def route_expected_delay(t: FlightTables, year: int | None = None) -> DataFrame:
 
 
 def least_delay_paths(
-    spark: SparkSession, folder: str, source: str = "SFO", target: str | None = None, max_hops: int = 10
+    spark: SparkSession, folder: str, source: str = "SFO", target: str | None = None
 ) -> DataFrame:
     """Connections from ``source`` with the smallest total expected arrival delay.
 
@@ -386,7 +387,7 @@ def least_delay_paths(
     Columns: source, target, hops, airports, total_expected_delay.
     """
     t = load_tables(spark, folder)
-    best = least_cost_paths(vertex_frame(t), route_expected_delay(t), source, max_hops)
+    best = least_cost_paths(vertex_frame(t), route_expected_delay(t), source)
     best = best.where(F.col("id") != F.lit(source))
     if target is not None:
         best = best.where(F.col("id") == F.lit(target))

@@ -10,10 +10,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension (carrier or airport list) that is broadcast to every task.
-# Both lists hold at most a few thousand rows in practice; above this bound
-# the join is left to the planner (sort-merge or adaptive broadcast).
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest table, in bytes, that is broadcast to every task. Above it the join is left to the
+# planner (sort-merge or adaptive broadcast).
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -57,23 +56,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Row counts of dimension plans already checked in this process, by session and plan.
-_checked_rows: dict[tuple[int, int], int] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Hint a broadcast of ``df`` only after checking that it is small.
 
-    The count runs over the (small) dimension table, never over flights, and
-    is remembered per session and plan so one job counts each list once.
-    Above ``max_rows`` the frame is returned unhinted so the planner picks a
-    shuffle join instead.
+    The rows are measured as JSON text, at every call, so a table that has grown since is
+    measured anew. The measuring job reads the small table only, never the flights. Above
+    ``max_bytes`` the frame is returned unhinted so the planner picks a shuffle join instead.
     """
-    key = (id(df.sparkSession), df.semanticHash())
-    n = _checked_rows.get(key)
-    if n is None:
-        n = _checked_rows[key] = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def local_path(path: str) -> str | None:

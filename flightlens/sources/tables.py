@@ -8,7 +8,8 @@ scan to the columns a query actually uses.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ DELAY_TEXT_COLUMNS = (
     "LateAircraftDelay",
 )
 
+Source = DataFrame | Callable[[], DataFrame]
+
 _I = T.IntegerType()
 _S = T.StringType()
 
@@ -70,13 +73,27 @@ CARRIER_COLUMNS = ("Code", "Description")
 AIRPORT_COLUMNS = ("iata", "airport", "city", "state", "country", "lat", "long")
 
 
-@dataclass(frozen=True)
 class FlightTables:
-    """The fact table and its two dimensions, as lazy DataFrames."""
+    """The flights and the two lists, each opened when first used.
+
+    Each argument is a DataFrame or a function that returns one. Every report takes a
+    ``FlightTables`` in place of a folder, so one can run on frames that are already there.
+    """
+
+    def __init__(self, flights: Source, carriers: Source, airports: Source):
+        self._flights, self._carriers, self._airports = flights, carriers, airports
 
-    flights: DataFrame
-    carriers: DataFrame
-    airports: DataFrame
+    @cached_property
+    def flights(self) -> DataFrame:
+        return self._flights() if callable(self._flights) else self._flights
+
+    @cached_property
+    def carriers(self) -> DataFrame:
+        return self._carriers() if callable(self._carriers) else self._carriers
+
+    @cached_property
+    def airports(self) -> DataFrame:
+        return self._airports() if callable(self._airports) else self._airports
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -104,8 +121,10 @@ def _table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_flight_records(spark: SparkSession, folder: str, name: str = "flight_records") -> DataFrame:
+def read_flight_records(spark: SparkSession, folder: str | FlightTables, name: str = "flight_records") -> DataFrame:
     """Read delivered flight rows from ``folder/<name>.parquet`` by column name."""
+    if isinstance(folder, FlightTables):
+        return conform(folder.flights, FLIGHT_SCHEMA)
     return conform(spark.read.parquet(_table_path(folder, name)), FLIGHT_SCHEMA)
 
 
@@ -124,10 +143,15 @@ def read_flight_table_at(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), FLIGHT_SCHEMA)
 
 
-def load_tables(spark: SparkSession, folder: str, flights_path: str | None = None) -> FlightTables:
-    """Read all three tables from one folder; ``flights_path`` points at another flight table."""
+def load_tables(spark: SparkSession, folder: str | FlightTables, flights_path: str | None = None) -> FlightTables:
+    """The tables of one folder; ``flights_path`` points at another flight table.
+
+    A ``FlightTables`` given as ``folder`` is returned as it is.
+    """
+    if isinstance(folder, FlightTables):
+        return folder
     return FlightTables(
-        flights=read_flight_table_at(spark, flights_path) if flights_path else read_flight_records(spark, folder),
-        carriers=read_carriers(spark, folder),
-        airports=read_airports(spark, folder),
+        lambda: read_flight_table_at(spark, flights_path) if flights_path else read_flight_records(spark, folder),
+        lambda: read_carriers(spark, folder),
+        lambda: read_airports(spark, folder),
     )

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightlens.session import read_stored
+from flightlens.session import bounded_broadcast, read_stored
 
 RUN = "run"
 _WHOLE = "_whole"
@@ -58,7 +58,7 @@ def read_current(
         reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(RUN, T.StringType())]))
     data = reader.parquet(f"{base}/{RUN}=*")
     runs = runs.select(RUN, *[F.col(c).cast(data.schema[c].dataType).alias(c) for c in partitions])
-    current = data.join(F.broadcast(runs), [RUN, *partitions], "left_semi")
+    current = data.join(bounded_broadcast(runs), [RUN, *partitions], "left_semi")
     return current.drop(RUN)
 
 
@@ -72,14 +72,16 @@ def commit(df: DataFrame, path: str, partitions: Sequence[str]) -> str:
     spark = df.sparkSession
     base = path.rstrip("/")
     run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
-    # The partitions one update touches are bounded (calendar months, batches).
-    touched = [tuple(r) for r in df.select(*partitions).distinct().collect()] if partitions else [()]
-    if not touched:
-        return run
-    writer = df.write.mode("errorifexists")
+    # Rows of a partition go to few tasks, split only where they are many: few, large files.
+    writer = (df.hint("rebalance", *partitions) if partitions else df).write.mode("errorifexists")
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.parquet(f"{base}/{RUN}={run}")
+    # The partitions one update touches are bounded (calendar months, batches).
+    written = spark.read.schema(df.schema).parquet(f"{base}/{RUN}={run}") if partitions else None
+    touched = [tuple(r) for r in written.select(*partitions).distinct().collect()] if partitions else [()]
+    if not touched:
+        return run
     seq = time.time_ns()
     if partitions:
         fields = [T.StructField("seq", T.LongType()), T.StructField(RUN, T.StringType())]

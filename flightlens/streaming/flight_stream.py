@@ -27,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlens.functions.parse import hhmm_hour, is_bad_int_text
 from flightlens.operators.prepare import join_carriers, late, parse_delays
 from flightlens.plans.curation import upsert
-from flightlens.session import cut_lineage
 from flightlens.sources import versioned
 from flightlens.sources.tables import DELAY_TEXT_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 
@@ -70,7 +69,7 @@ def merge_by_key(updates: DataFrame, table: str, keys: Sequence[str], partitions
     """Replace the rows of ``table`` whose ``keys`` appear in ``updates`` and add the new ones.
 
     Only the partitions that ``updates`` touches are read and merged; the
-    merged partitions are checkpointed and committed as a new run of the
+    merged partitions are written once, as a new run of the
     append-only table (``sources.versioned``). Merging the same updates
     twice gives the same table.
     """
@@ -85,7 +84,7 @@ def merge_by_key(updates: DataFrame, table: str, keys: Sequence[str], partitions
         current = current.where(part.isin(*[F.struct(*[F.lit(v) for v in t]) for t in touched]))
         kept = current.join(updates.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
-    versioned.commit(cut_lineage(merged), table, partitions)
+    versioned.commit(merged, table, partitions)
 
 
 def _batch_sink(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -177,6 +176,13 @@ def utc_date(ts: str):
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
+def longest_file_days(spark: SparkSession, landing: str) -> int:
+    """Days, rounded up, between the first and last ingest time within any one delivered file."""
+    files = spark.read.schema(FLIGHT_SCHEMA).parquet(landing).groupBy("source_file")
+    spans = files.agg((F.unix_seconds(F.max("ingest_ts")) - F.unix_seconds(F.min("ingest_ts"))).alias("s"))
+    return -(-(spans.agg(F.max("s")).first()[0] or 0) // 86400)
+
+
 def stream_daily_dest_delay(
     spark: SparkSession, landing: str, carriers: DataFrame, out_dir: str, files_per_batch: int = 32
 ) -> list[dict]:
@@ -184,8 +190,9 @@ def stream_daily_dest_delay(
 
     A row is late when its ingest time is after ``late_cutoff``. The cut-off
     is also the aggregate's event time: the watermark trails the largest
-    cut-off seen by ``CUTOFF_LEAD_DAYS``, so a day's state is dropped only
-    when every later row for it would be late anyway. Updated days are
+    cut-off seen by ``CUTOFF_LEAD_DAYS`` and the longest time that one delivered
+    file spans (rows of overlapping files come out of order by that much), so a day's
+    state is dropped only when every later row for it would be late anyway. Updated days are
     merged into ``<out>/daily_dest_delay`` (partitioned by flight month).
     """
     base = out_dir.rstrip("/")
@@ -197,7 +204,7 @@ def stream_daily_dest_delay(
         join_carriers(rows, carriers)
         .where((F.col("ingest_ts") <= F.col("cutoff")) & late("ArrDelay") & F.col("Dest").isNotNull())
         .withColumn("flight_date", F.make_date("Year", "Month", "DayofMonth"))
-        .withWatermark("cutoff", f"{CUTOFF_LEAD_DAYS} days")
+        .withWatermark("cutoff", f"{CUTOFF_LEAD_DAYS + longest_file_days(spark, landing)} days")
     )
     agg = kept.groupBy("Dest", "flight_date", "cutoff").agg(
         F.count(F.lit(1)).alias("late_arrivals"), F.avg("ArrDelay").alias("avg_arr_delay")

@@ -218,3 +218,16 @@ def test_grouped_pagerank_equals_separate_runs(spark):
         one = pagerank(g.vertices, weighted_routes(usable.where(F.col("grp") == k)))
         for r in one.collect():
             assert grouped[(k, r["id"])] == pytest.approx(r["pagerank"], abs=1e-12)
+
+
+def test_cheapest_paths_reach_the_end_of_a_long_chain(spark):
+    """Many cheap legs beat one dear leg, however many there are."""
+    from flightlens.operators.graph import least_cost_paths
+
+    names = [f"v{i:02d}" for i in range(15)]
+    vertices = spark.createDataFrame([(n,) for n in names], "id string")
+    legs = [(a, b, 1.0) for a, b in zip(names, names[1:])] + [(names[0], names[-1], 100.0)]
+    best = least_cost_paths(vertices, spark.createDataFrame(legs, "src string, dst string, cost double"), names[0])
+    assert {r["id"]: (r["cost"], r["path"]) for r in best.collect()} == {
+        n: (float(i), names[: i + 1]) for i, n in enumerate(names)
+    }

@@ -106,8 +106,8 @@ def test_broadcast_only_below_the_size_bound(spark):
     prev = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        hinted = _plan(big.join(bounded_broadcast(small, max_rows=10), "k"))
-        unhinted = _plan(big.join(bounded_broadcast(small, max_rows=9), "k"))
+        hinted = _plan(big.join(bounded_broadcast(small, max_bytes=100), "k"))
+        unhinted = _plan(big.join(bounded_broadcast(small, max_bytes=50), "k"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prev)
     assert "BroadcastHashJoin" in hinted
