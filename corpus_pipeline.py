@@ -37,8 +37,11 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the mix into sequences of 2048 tokens."""
-    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"))
+    """Pack the mix into sequences of 2048 tokens.
+
+    The executors still hold the memory that earlier stages grew into, so fewer word forms are remembered.
+    """
+    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"), remembered=250_000)
 
 
 STAGES = [

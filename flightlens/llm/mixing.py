@@ -116,12 +116,12 @@ class MixPlan:
 
     def materialise(self, docs: DataFrame) -> DataFrame:
         """The mixed rows, with the columns of ``docs``: one partition per shard, shuffled within it."""
-        columns = [F.col(f"`{c}`") for c in docs.columns]
-        drawn = self.place(docs).select(*columns, F.posexplode("_shards").alias("_copy", "_shard"))
+        whole = docs.select("doc_id", "source", F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+        drawn = self.place(whole).select("doc_id", "row", F.posexplode("_shards").alias("copy", "shard"))
         return (
-            drawn.repartitionById(self.shards, "_shard")
-            .sortWithinPartitions(F.xxhash64("doc_id", "_copy", F.lit(self.seed + 1)))
-            .select(*columns)
+            drawn.repartitionById(self.shards, "shard")
+            .sortWithinPartitions(F.xxhash64("doc_id", "copy", F.lit(self.seed + 1)))
+            .select("row.*")
         )
 
 

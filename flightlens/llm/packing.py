@@ -106,7 +106,7 @@ def plan_lengths(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return runs
 
 
-def cut(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def cut(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, remembered: int = 1_000_000) -> DataFrame:
     """Encode every text, add ``end_id``, and cut documents longer than ``capacity``.
 
     All pieces of a cut document but the first are full. One row per piece: doc_id, piece,
@@ -115,7 +115,7 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFram
 
     def work(rows):
         step = capacity * ID_BYTES
-        for doc_id, ids in encode_rows(rows, tokenizer, end_id):
+        for doc_id, ids in encode_rows(rows, tokenizer, end_id, remembered):
             ends = range(len(ids) % step or step, len(ids) + 1, step) if len(ids) > step else (len(ids),)
             start = 0
             for piece, stop in enumerate(ends):
@@ -140,15 +140,18 @@ def number_within_length(pieces: DataFrame, salts: int) -> DataFrame:
     return numbered.join(begins, ["length", "_salt"]).withColumn("_n", F.col("_begin") + F.col("_i"))
 
 
-def pack(docs: DataFrame, tokenizer: str, *, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer: str, *, capacity: int = 2048, end_id: int = 0, remembered: int = 1_000_000
+) -> DataFrame:
     """Pack every document (doc_id, text) into sequences of at most ``capacity`` ids.
 
     One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset (its
     place in the sequence). Sequences are filled without gaps from 0. A null or empty text
     is a document with the end id alone; repeated rows are packed each on its own.
+    ``remembered`` bounds the word forms each Python process keeps, at up to 200 bytes each.
     """
     spark = docs.sparkSession
-    pieces = stored(cut(docs, tokenizer, capacity, end_id), "packing-pieces")
+    pieces = stored(cut(docs, tokenizer, capacity, end_id, remembered), "packing-pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     runs: dict[int, list[tuple[int, int, int, int]]] = {}
     for length, *run in plan_lengths(counts, capacity):

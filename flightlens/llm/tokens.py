@@ -108,23 +108,25 @@ class Encoder(dict):
             del self.ids[len(kept) :]
 
 
-def encode_rows(rows: Iterable[tuple], path: str, end_id: int) -> Iterator[tuple]:
+def encode_rows(rows: Iterable[tuple], path: str, end_id: int, remembered: int = 1_000_000) -> Iterator[tuple]:
     """Replace the text that ends each row by its ids and ``end_id``; rows are encoded in blocks."""
-    own, end = encoder(path), end_id.to_bytes(ID_BYTES, "little")
+    own, end = encoder(path, remembered), end_id.to_bytes(ID_BYTES, "little")
     for block in in_blocks(rows):
         for row, ids in zip(block, own.encode_all([row[-1] for row in block])):
             yield *row[:-1], ids + end
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int = 1_000_000) -> Encoder:
     """The process's encoder for one tokenizer file."""
-    return Encoder(path)
+    return Encoder(path, remembered)
 
 
 def vocabulary_size(path: str) -> int:
     """Number of ids of a tokenizer, special ones included."""
-    return encoder(path).tokenizer.get_vocab_size()
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path).get_vocab_size()
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
