@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.llm.common import stored
 from flightlens.llm.quality_classifier import prior_strength
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -74,7 +75,7 @@ def host_reputation(outcomes: DataFrame, certainty: float = 1.64) -> DataFrame:
     ``certainty`` standard deviations below).
     """
     counted = outcomes.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").cast("double").alias("good"))
-    hosts = counted.select(
+    hosts = stored(counted, "host-records").select(
         "host", registered_domain(F.col("host")).alias("domain"), suffix(F.col("host")).alias("suffix"), "n", "good"
     )
     total, bad = hosts.agg(F.sum("n"), F.sum("good")).first()
