@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.parse import month_name, weekday_name
@@ -131,18 +131,42 @@ def largest_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def best_month(monthly: DataFrame, measure: str, label: str) -> DataFrame:
-    """The month with the smallest mean in a monthly report, ties to the smaller month.
+def best_months(monthly: DataFrame, means: dict[str, str]) -> DataFrame:
+    """For each mean of a monthly report, the month where it is smallest, ties to the smaller month.
 
-    An arg-min written as ``min(struct(mean, month))``: a single partial
-    aggregate, no sort.
+    ``means`` maps the label of each row to the column that holds the mean. An arg-min
+    written as ``min(struct(mean, month))``: a single partial aggregate, no sort.
     """
-    best = monthly.where(F.col(measure).isNotNull()).agg(
-        F.min(F.struct(F.col(measure).alias("v"), F.col("Month").alias("m"))).alias("b")
+    figures = F.array(
+        *[
+            F.struct(F.lit(label).alias("measure"), F.col(c).alias("v"), F.col("Month").alias("m"))
+            for label, c in means.items()
+        ]
     )
-    return best.where(F.col("b").isNotNull()).select(
-        F.lit(label).alias("measure"),
+    figures = monthly.select(F.inline(figures)).where(F.col("v").isNotNull())
+    best = figures.groupBy("measure").agg(F.min(F.struct("v", "m")).alias("b"))
+    return best.select(
+        "measure",
         F.col("b.m").alias("Month"),
         month_name("b.m").alias("MonthName"),
         F.col("b.v").alias("avg_delay"),
     )
+
+
+def roll_up_ends(
+    routes: DataFrame, leaving: dict[str, str], reaching: dict[str, str], ends: tuple[str, str] = ("Origin", "Dest")
+) -> DataFrame:
+    """Totals per airport (column ``iata``) from one row per route.
+
+    ``leaving`` maps each result column to the column summed over the routes out of the
+    airport, ``reaching`` does so for the routes into it. Each route is expanded into its two
+    ends, so both directions come from one scan of the flights.
+    """
+    names = [*leaving, *reaching]
+
+    def end(code: str, columns: dict[str, str]) -> Column:
+        totals = [(F.col(columns[n]) if n in columns else F.lit(None)).cast("long").alias(n) for n in names]
+        return F.struct(F.col(code).alias("iata"), *totals)
+
+    both = routes.select(F.inline(F.array(end(ends[0], leaving), end(ends[1], reaching))))
+    return both.groupBy("iata").agg(*[F.sum(n).alias(n) for n in names])

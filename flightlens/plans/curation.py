@@ -363,9 +363,9 @@ def dimension_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Problems in the carrier and airport lists, one row per (kind, code).
 
     Duplicate keys count list rows; missing codes count flight rows (a row
-    counts once per column, Origin and Dest, that holds the code). Flight
-    codes are counted first (a partial aggregate), then anti-joined to the
-    small lists.
+    counts once per column, Origin and Dest, that holds the code). Flights
+    are counted first per carrier and route in one scan, then per code, and
+    anti-joined to the small lists.
     """
     t = load_tables(spark, folder)
     dup_c = (
@@ -376,17 +376,23 @@ def dimension_checks(spark: SparkSession, folder: str) -> DataFrame:
         t.airports.groupBy(F.col("iata").alias("code")).agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") > 1).select(F.lit("airport_dup_key").alias("kind"), "code", "rows")
     )
-    codes = bounded_broadcast(t.carriers.select(F.col("Code").alias("code")).where(F.col("code").isNotNull()).distinct())
-    iatas = bounded_broadcast(t.airports.select(F.col("iata").alias("code")).where(F.col("code").isNotNull()).distinct())
-    flown_c = (
-        t.flights.where(F.col("UniqueCarrier").isNotNull())
-        .groupBy(F.col("UniqueCarrier").alias("code")).agg(F.count(F.lit(1)).alias("rows"))
+    carrier, airport = F.lit("carrier_missing").alias("kind"), F.lit("airport_missing").alias("kind")
+    listed = t.carriers.select(carrier, F.col("Code").alias("code")).union(
+        t.airports.select(airport, F.col("iata").alias("code"))
     )
-    ends = t.flights.select(F.explode(F.array("Origin", "Dest")).alias("code")).where(F.col("code").isNotNull())
-    flown_a = ends.groupBy("code").agg(F.count(F.lit(1)).alias("rows"))
-    miss_c = flown_c.join(codes, "code", "left_anti").select(F.lit("carrier_missing").alias("kind"), "code", "rows")
-    miss_a = flown_a.join(iatas, "code", "left_anti").select(F.lit("airport_missing").alias("kind"), "code", "rows")
-    return dup_c.unionByName(dup_a).unionByName(miss_c).unionByName(miss_a)
+    used = F.array(
+        F.struct(carrier, F.col("UniqueCarrier").alias("code")),
+        F.struct(airport, F.col("Origin").alias("code")),
+        F.struct(airport, F.col("Dest").alias("code")),
+    )
+    flown = (
+        t.flights.groupBy("UniqueCarrier", "Origin", "Dest").agg(F.count(F.lit(1)).alias("n"))
+        .select("n", F.inline(used))
+        .where(F.col("code").isNotNull())
+        .groupBy("kind", "code").agg(F.sum("n").alias("rows"))
+    )
+    missing = flown.join(bounded_broadcast(listed.distinct()), ["kind", "code"], "left_anti")
+    return dup_c.unionByName(dup_a).unionByName(missing)
 
 
 DIMENSION_CHECKS_SQL = """

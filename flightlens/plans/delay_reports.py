@@ -366,12 +366,12 @@ def east_coast_best_month(
     spark: SparkSession, folder: str, airports: Sequence[str] = EAST_COAST_AIRPORTS
 ) -> DataFrame:
     """The month with the smallest mean arrival delay and the one with the smallest departure delay."""
-    cf = _cf(spark, folder)
-    arr = delays.monthly_mean_delay(cf, airports, "ArrDelay", "avg_delay")
-    dep = delays.monthly_mean_delay(cf, airports, "DepDelay", "avg_delay")
-    return delays.best_month(arr, "avg_delay", "arrival").unionByName(
-        delays.best_month(dep, "avg_delay", "departure")
+    bound = _cf(spark, folder).where(F.col("Dest").isin(sorted(airports)))
+    monthly = bound.groupBy("Month").agg(
+        F.avg(F.when(late("ArrDelay"), F.col("ArrDelay"))).alias("arrival"),
+        F.avg(F.when(late("DepDelay"), F.col("DepDelay"))).alias("departure"),
     )
+    return delays.best_months(monthly, {"arrival": "arrival", "departure": "departure"})
 
 
 EAST_COAST_BEST_MONTH_SQL = f"""
@@ -506,19 +506,25 @@ FROM p WHERE DepDelay > 0 AND Origin IS NOT NULL GROUP BY Origin, hour
 def airport_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per listed airport: mean late-departure delay leaving it, mean late-arrival delay reaching it.
 
-    Both sides are aggregated first (one partial aggregate each over the
-    flights), then joined to the airport list, so no flight row is shuffled
-    by airport and the hub adds no skew.
+    Flights are summed per route first, then per airport, and joined to the
+    airport list last, so no flight row is shuffled by airport and the hub
+    adds no skew.
     """
     t = load_tables(spark, folder)
-    cf = carrier_flights(t.flights, t.carriers)
-    dep = cf.where(late("DepDelay")).groupBy(F.col("Origin").alias("_a")).agg(F.avg("DepDelay").alias("dep_avg"))
-    arr = cf.where(late("ArrDelay")).groupBy(F.col("Dest").alias("_b")).agg(F.avg("ArrDelay").alias("arr_avg"))
-    ap = t.airports.select("iata", "city")
-    return (
-        ap.join(dep, ap["iata"] == dep["_a"], "left")
-        .join(arr, ap["iata"] == arr["_b"], "left")
-        .select("iata", "city", "dep_avg", "arr_avg")
+    routes = carrier_flights(t.flights, t.carriers).groupBy("Origin", "Dest").agg(
+        F.sum(F.when(late("DepDelay"), F.col("DepDelay"))).alias("dep_sum"),
+        F.count_if(late("DepDelay")).alias("dep_n"),
+        F.sum(F.when(late("ArrDelay"), F.col("ArrDelay"))).alias("arr_sum"),
+        F.count_if(late("ArrDelay")).alias("arr_n"),
+    )
+    totals = delays.roll_up_ends(
+        routes, {"dep_sum": "dep_sum", "dep_n": "dep_n"}, {"arr_sum": "arr_sum", "arr_n": "arr_n"}
+    )
+    return t.airports.select("iata", "city").join(totals, "iata", "left").select(
+        "iata",
+        "city",
+        F.try_divide("dep_sum", "dep_n").alias("dep_avg"),
+        F.try_divide("arr_sum", "arr_n").alias("arr_avg"),
     )
 
 
@@ -627,19 +633,21 @@ GROUP BY f.Origin, f.Dest
 def airport_taxi_times(spark: SparkSession, folder: str) -> DataFrame:
     """Per listed airport: mean taxi-out minutes of departures and mean taxi-in minutes of arrivals.
 
-    Both sides are aggregated first and then joined to the airport list.
+    Minutes are summed per route, then per airport, and joined to the airport list last.
     """
     t = load_tables(spark, folder)
     f = join_carriers(t.flights.select("UniqueCarrier", "Origin", "Dest", "TaxiIn", "TaxiOut"), t.carriers)
-    out = f.groupBy(F.col("Origin").alias("iata")).agg(
-        F.avg("TaxiOut").alias("avg_taxi_out"), F.count("TaxiOut").alias("departures_timed")
+    routes = f.groupBy("Origin", "Dest").agg(
+        F.sum("TaxiOut").alias("out_sum"), F.count("TaxiOut").alias("out_n"),
+        F.sum("TaxiIn").alias("in_sum"), F.count("TaxiIn").alias("in_n"),
     )
-    inn = f.groupBy(F.col("Dest").alias("iata")).agg(
-        F.avg("TaxiIn").alias("avg_taxi_in"), F.count("TaxiIn").alias("arrivals_timed")
+    totals = delays.roll_up_ends(
+        routes, {"out_sum": "out_sum", "departures_timed": "out_n"}, {"in_sum": "in_sum", "arrivals_timed": "in_n"}
     )
-    ap = t.airports.select("iata", "city")
-    return ap.join(out, "iata", "left").join(inn, "iata", "left").select(
-        "iata", "city", "avg_taxi_out", "avg_taxi_in",
+    return t.airports.select("iata", "city").join(totals, "iata", "left").select(
+        "iata", "city",
+        F.try_divide("out_sum", "departures_timed").alias("avg_taxi_out"),
+        F.try_divide("in_sum", "arrivals_timed").alias("avg_taxi_in"),
         F.coalesce("departures_timed", F.lit(0)).alias("departures_timed"),
         F.coalesce("arrivals_timed", F.lit(0)).alias("arrivals_timed"),
     )

@@ -112,25 +112,24 @@ SERVICE_EDGES_SQL = f"WITH {_MATCHED_CTE} SELECT DISTINCT src, dst, FlightNum, U
 def airport_degree_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per listed airport: routes, services and flights out and in (zero when none).
 
-    Out and in sides are separate partial aggregates over the edges, joined
-    to the airport list afterwards.
+    Flights are counted per service, services per route, and routes per airport, so the
+    flights are read once and no distinct count is needed.
     """
     t = load_tables(spark, folder)
     e = keep_listed_origin(flight_edge_frame(t).select("src", "dst", "FlightNum", "UniqueCarrier"), t.airports)
-    out = e.groupBy(F.col("src").alias("airport")).agg(
-        F.count_distinct("dst").alias("out_routes"),
-        F.count_distinct("dst", "FlightNum", "UniqueCarrier").alias("out_services"),
-        F.count(F.lit(1)).alias("out_flights"),
+    services = e.groupBy("src", "dst", "FlightNum", "UniqueCarrier").agg(F.count(F.lit(1)).alias("flights"))
+    routes = services.groupBy("src", "dst").agg(
+        F.lit(1).alias("routes"), F.count("FlightNum").alias("services"), F.sum("flights").alias("flights")
     )
-    inn = e.groupBy(F.col("dst").alias("airport")).agg(
-        F.count_distinct("src").alias("in_routes"),
-        F.count_distinct("src", "FlightNum", "UniqueCarrier").alias("in_services"),
-        F.count(F.lit(1)).alias("in_flights"),
+    counted = ("routes", "services", "flights")
+    totals = delays.roll_up_ends(
+        routes, {f"out_{c}": c for c in counted}, {f"in_{c}": c for c in counted}, ("src", "dst")
     )
-    ap = t.airports.select(F.col("iata").alias("airport"))
-    joined = ap.join(out, "airport", "left").join(inn, "airport", "left")
+    joined = t.airports.select("iata").join(totals, "iata", "left")
     counts = ["out_routes", "in_routes", "out_services", "in_services", "out_flights", "in_flights"]
-    return joined.select("airport", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+    return joined.select(
+        F.col("iata").alias("airport"), *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
+    )
 
 
 AIRPORT_DEGREE_COUNTS_SQL = f"""
@@ -182,7 +181,9 @@ def worst_routes_in(cube: DataFrame, origin: str = "SFO", k: int = 10) -> DataFr
 
 def worst_routes_from(t: FlightTables, origin: str = "SFO", k: int = 10, year: int | None = None) -> DataFrame:
     """The ``k`` routes out of ``origin`` with the largest mean late-arrival delay."""
-    return worst_routes_in(network_cube(t, year), origin, k)
+    flights = flight_edge_frame(t, year).where((F.col("src") == F.lit(origin)) & late("ArrDelay"))
+    routes = flights.groupBy("src", "dst", "dstCity").agg(F.avg("ArrDelay").alias("avg_arr_delay"))
+    return delays.largest_k(routes, "avg_arr_delay", ["dst"], k)
 
 
 def sfo_worst_routes(spark: SparkSession, folder: str, origin: str = "SFO", k: int = 10) -> DataFrame:
