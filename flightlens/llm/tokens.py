@@ -54,8 +54,8 @@ def _spelled(piece: str) -> str:
 class Encoder(dict):
     """Numbers the pieces it meets and keeps the ids of each.
 
-    With more than ``remembered`` pieces (under 200 bytes each) it forgets the later half, so
-    memory stays bounded on any corpus and the common pieces, which come first, stay.
+    With more than ``remembered`` pieces (under 200 bytes each) it forgets the later half before
+    the next texts, so memory stays bounded on any corpus and the common pieces, which come first, stay.
     """
 
     def __init__(self, path: str, remembered: int = 1_000_000):
@@ -96,16 +96,16 @@ class Encoder(dict):
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each whole text as little-endian unsigned 32-bit integers; a null text has none."""
-        numbers = [list(map(self.__getitem__, pieces_of(text))) if text else [] for text in texts]
-        if self.new:
-            self._learn()
-        for own in numbers:
-            yield b"".join(map(self.ids.__getitem__, own))
         if len(self) > self.remembered:
             kept = list(islice(self.items(), self.remembered // 2))
             self.clear()
             self.update(kept)
             del self.ids[len(kept) :]
+        numbers = [list(map(self.__getitem__, pieces_of(text))) if text else [] for text in texts]
+        if self.new:
+            self._learn()
+        for own in numbers:
+            yield b"".join(map(self.ids.__getitem__, own))
 
 
 def encode_rows(rows: Iterable[tuple], path: str, end_id: int, remembered: int = 1_000_000) -> Iterator[tuple]:

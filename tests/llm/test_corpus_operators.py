@@ -246,3 +246,13 @@ def test_lexicon_prints_follow_the_next_document(docs, empty):
     prints = {r["doc_id"]: r["fingerprint"] for r in found}
     assert prints[1] == prints[2] != prints[3]
     assert lexicon_prints.fingerprint_edits(empty).count() == 0
+
+
+def test_encoder_forgets_pieces_and_stays_right():
+    """A reader that stops at the last text must not keep the encoder from forgetting."""
+    own = Encoder(tokenizer_path("byte_bpe_50k.json"), remembered=100)
+    for block in "abcde":
+        texts = [f"common {block}{i} words" for i in range(200)]
+        for text, ids in zip(texts, own.encode_all(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(own) <= 100 + 200 + 3
