@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from flightlens.functions.parse import parse_int_text
 from flightlens.operators.prepare import late, parse_delays
 from flightlens.plans.curation import LATEST_VERSIONS_SQL, NATURAL_KEY, latest_versions
-from flightlens.plans.oracle_sql import parsed
 from flightlens.session import bounded_broadcast
 from flightlens.sources.tables import FlightTables, load_tables
 
@@ -204,19 +203,3 @@ SELECT airport, count(*) AS connections, count(*) FILTER (WHERE due + ArrDelay >
        count(*) FILTER (WHERE due + ArrDelay > leaves + DepDelay) / count(*) AS missed_share
 FROM c WHERE ArrDelay IS NOT NULL AND DepDelay IS NOT NULL GROUP BY airport
 """
-
-# Delay texts of a row that can be used: 'NA' or a number.
-_USABLE = " AND ".join(
-    f"({c} = 'NA' OR {parsed(c)} IS NOT NULL)"
-    for c in ("ArrDelay", "DepDelay", "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay")
-)
-
-# Delivered text of the latest version of each flight, from rows without faults.
-CURATED_CTE = f"""
-curated AS (
-  SELECT * FROM flight_records
-  WHERE UniqueCarrier IN (SELECT Code FROM carrier_codes) AND Origin IN (SELECT iata FROM airport_list)
-    AND Dest IN (SELECT iata FROM airport_list) AND {_USABLE}
-  QUALIFY row_number() OVER (
-    PARTITION BY {', '.join(NATURAL_KEY)}
-    ORDER BY ingest_ts DESC, source_file DESC, ArrDelay DESC NULLS LAST, DepDelay DESC NULLS LAST) = 1)"""
