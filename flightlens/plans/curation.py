@@ -312,11 +312,10 @@ def upsert(rows: DataFrame, table: str) -> None:
 # Incremental load of delivered files
 
 
-def _read_log(spark: SparkSession, log_path: str) -> set[str]:
+def loaded_files(spark: SparkSession, log_path: str) -> DataFrame:
+    """The files that an incremental-load log names, one row each (column ``file``)."""
     log = read_stored(spark, log_path, "json")
-    if log is None:
-        return set()
-    return {r["file"] for r in log.select("file").collect()}
+    return spark.createDataFrame([], "file string") if log is None else log.select("file")
 
 
 def incremental_load(
@@ -336,21 +335,24 @@ def incremental_load(
     the log (a JSON folder), so a stopped run resumes at the next file. A
     batch interrupted before its log entry is applied again on restart,
     which the merge makes harmless. ``max_batches`` stops early (for a
-    bounded run). Returns the number of batches applied.
+    bounded run). Returns the number of batches applied. Only the names of
+    one batch at a time come to the driver, however many files there are.
     """
     delivered = spark.read.option("basePath", landing).parquet(landing)
-    done = _read_log(spark, log_path)
-    pending = delivered.groupBy("source_file").agg(F.min("ingest_ts").alias("_first"))
-    if done:
-        pending = pending.where(~F.col("source_file").isin(sorted(done)))
-    order = [r["source_file"] for r in pending.orderBy("_first", "source_file").collect()]
+    files = delivered.where(F.col("source_file").isNotNull()).groupBy("source_file")
+    files = files.agg(F.min(F.unix_micros("ingest_ts")).alias("_first"))
+    pending = cut_lineage(files.join(loaded_files(spark, log_path), F.col("source_file") == F.col("file"), "left_anti"))
+    oldest = F.struct("_first", "source_file")
     batches = 0
-    for i in range(0, len(order), files_per_batch):
-        if max_batches is not None and batches >= max_batches:
+    while max_batches is None or batches < max_batches:
+        batch = pending.orderBy(oldest).limit(files_per_batch).collect()
+        if not batch:
             break
-        names = order[i : i + files_per_batch]
+        names = [r["source_file"] for r in batch]
         upsert(delivered.where(F.col("source_file").isin(names)), table)
         spark.createDataFrame([(n,) for n in names], "file string").coalesce(1).write.mode("append").json(log_path)
+        last = F.struct(F.lit(batch[-1]["_first"]).cast("long"), F.lit(names[-1]))
+        pending = pending.where(oldest > last)
         batches += 1
     return batches
 
@@ -437,11 +439,6 @@ SELECT f.format, r.* FROM (VALUES ('parquet'), ('csv'), ('json')) f(format), r
 """
 
 
-def log_entries(spark: SparkSession, log_path: str) -> list[str]:
-    """The file names recorded in an incremental-load log, in no particular order."""
-    return sorted(_read_log(spark, log_path))
-
-
 def normalized_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered row with the seven delay columns and Month parsed to int; nothing dropped."""
     return normalize_flights(read_flight_records(spark, folder))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,15 +66,6 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Da
     return F.broadcast(df) if size <= max_bytes else df
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)
-
-
 def read_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     """The table stored at ``path``, or None when nothing has been stored there yet."""
     try:

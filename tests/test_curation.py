@@ -87,11 +87,11 @@ def test_incremental_load_resumes_without_doubling(spark, sf0001, tmp_path):
     read_flight_records(spark, sf0001).write.partitionBy("source_file").parquet(landing)
     table, log = str(tmp_path / "table"), str(tmp_path / "log")
     assert cu.incremental_load(spark, landing, table, log, files_per_batch=20, max_batches=2) == 2
-    first = set(cu.log_entries(spark, log))
-    assert len(first) == 40
+    assert cu.loaded_files(spark, log).distinct().count() == 40
     # The restart skips the 40 logged files and applies the rest.
     cu.incremental_load(spark, landing, table, log, files_per_batch=20)
-    assert len(cu.log_entries(spark, log)) == read_flight_records(spark, sf0001).select("source_file").distinct().count()
+    files = read_flight_records(spark, sf0001).select("source_file").distinct().count()
+    assert cu.loaded_files(spark, log).count() == files
     assert cu.incremental_load(spark, landing, table, log) == 0
     assert_matches_sql(cu.read_flight_table(spark, table), sf0001, cu.LATEST_VERSIONS_SQL)
 
