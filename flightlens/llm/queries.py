@@ -74,10 +74,10 @@ def site_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to allow each page, by rule or by its host's share of noisy pages."""
+    """Whether to allow each page, by rule or by its host's share of noisy pages and unwanted addresses."""
     pages = read_table(spark, folder, "pages")
-    noisy = url_reputation.noisy_page(F.col("html")).cast("int")
-    outcomes = pages.select(url_reputation.host_of(F.col("url")).alias("host"), noisy.alias("bad"))
+    bad = url_reputation.unwanted_address(F.col("url")) | url_reputation.noisy_page(F.col("html"))
+    outcomes = pages.select(url_reputation.host_of(F.col("url")).alias("host"), bad.cast("int").alias("bad"))
     return url_reputation.judge_urls(pages, outcomes, URL_RULES)
 
 

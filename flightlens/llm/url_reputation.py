@@ -4,8 +4,8 @@ Pages with a known outcome (bad or not) give each host a record. A host with few
 says little, so its bad share is drawn towards its registered domain's, that one towards its
 suffix's, and that one towards the whole crawl's. Each step treats the parent's share as a
 beta prior whose weight is measured from how much the children really differ. A host is
-blocked only if even the lower bound of its posterior exceeds the allowed share of bad pages.
-Explicit rules come first.
+blocked only if even the lower bound of its posterior is far above the share of bad pages in
+the whole crawl. Explicit rules come first.
 """
 
 from __future__ import annotations
@@ -20,6 +20,12 @@ from flightlens.llm.common import stored
 from flightlens.llm.quality_classifier import prior_strength
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+# Words by which addresses name gambling, adult content, mail-order drugs, link farms and ad servers.
+UNWANTED_WORDS = (
+    "casino", "casinos", "poker", "slots", "jackpot", "gambling", "bet", "bets", "betting",
+    "adult", "porn", "porno", "xxx", "sex", "escort", "escorts", "nude", "camgirls",
+    "pills", "viagra", "cialis", "steroids", "spam", "warez", "payday", "ads", "adserver", "popunder",
+)
 
 
 def host_of(url: Column) -> Column:
@@ -68,18 +74,29 @@ def noisy_page(html: Column) -> Column:
     return F.coalesce((count(r"[#*$%&|]") * 20 > letters) | (count(r"\p{Lu}") * 2 > letters), F.lit(False))
 
 
+def unwanted_address(url: Column, words: Sequence[str] = UNWANTED_WORDS) -> Column:
+    """Whether host or path holds one of ``words``, with no letter right before or after it.
+
+    One such page says little about its host (a newspaper may write on casinos); a host whose
+    name holds the word has it in every address.
+    """
+    found = F.concat(host_of(url), path_of(url)).rlike(rf"(?i)(?<!\p{{L}})({'|'.join(words)})(?!\p{{L}})")
+    return found if words else F.lit(False)
+
+
 def host_reputation(outcomes: DataFrame, certainty: float = 1.64) -> DataFrame:
     """Posterior of each host's share of bad pages, from rows (host, bad: 0 or 1).
 
-    Columns: host, pages, bad, expected (posterior mean) and at_least (its lower bound,
-    ``certainty`` standard deviations below).
+    Columns: host, pages, bad, expected (posterior mean), at_least (its lower bound,
+    ``certainty`` standard deviations below) and overall (the share in all rows).
     """
     counted = outcomes.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").cast("double").alias("good"))
     hosts = stored(counted, "host-records").select(
         "host", registered_domain(F.col("host")).alias("domain"), suffix(F.col("host")).alias("suffix"), "n", "good"
     )
     total, bad = hosts.agg(F.sum("n"), F.sum("good")).first()
-    level = hosts.select("suffix").distinct().withColumn("mean", F.lit(((bad or 0) + 1) / ((total or 0) + 2)))
+    overall = F.lit(((bad or 0) + 1) / ((total or 0) + 2))
+    level = hosts.select("suffix").distinct().withColumn("mean", overall)
     above = ["suffix"]
     for keys in (["suffix"], ["suffix", "domain"], ["suffix", "domain", "host"]):
         groups = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("good").alias("good")).join(level, above)
@@ -93,24 +110,26 @@ def host_reputation(outcomes: DataFrame, certainty: float = 1.64) -> DataFrame:
     spread = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("a") + F.col("b") + 1))
     return posterior.select(
         "host", "pages", F.col("bad").cast("long").alias("bad"), F.col("mean").alias("expected"),
-        F.greatest(F.lit(0.0), F.col("mean") - certainty * spread).alias("at_least"),
+        F.greatest(F.lit(0.0), F.col("mean") - certainty * spread).alias("at_least"), overall.alias("overall"),
     )
 
 
 def judge_urls(
-    pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]], *, most_bad: float = 0.5
+    pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]], *, worse: float = 3.0
 ) -> DataFrame:
     """Allow or block every page: page_id, host, path, rule, verdict, expected and at_least.
 
     ``pages`` has page_id and url; ``outcomes`` has host and bad (0 or 1) of the pages whose
-    outcome is known. Where no rule fits, a page is blocked if ``at_least`` exceeds
-    ``most_bad``. A null url, or one without ://, has an empty host, which is judged like any
+    outcome is known. Where no rule fits, a page is blocked if the odds of ``at_least`` exceed
+    ``worse`` times the odds of a bad page in all ``outcomes``. A null url, or one without ://, has an empty host, which is judged like any
     other. A host without a record is allowed.
     """
     named = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     named = named.withColumn("_fit", fitting_rule(F.col("host"), F.col("path"), rules))
     known = host_reputation(outcomes).withColumnRenamed("host", "_host")
-    by_record = F.when(F.col("at_least") > most_bad, "block").otherwise("allow")
+    share, overall = F.col("at_least"), F.col("overall")
+    far_above = share * (1 - overall) > worse * overall * (1 - share)
+    by_record = F.when(far_above, "block").otherwise("allow")
     return named.join(known, named["host"] == known["_host"], "left").select(
         "page_id", "host", "path", F.col("_fit.rule").alias("rule"),
         F.coalesce(F.col("_fit.verdict"), by_record).alias("verdict"), "expected", "at_least",

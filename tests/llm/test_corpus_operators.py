@@ -18,6 +18,7 @@ from flightlens.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    queries,
     simhash,
     token_store,
     toxicity,
@@ -212,6 +213,21 @@ def test_url_rules_and_reputation(spark):
     assert url_reputation.judge_urls(pages, outcomes.limit(0), rules).count() == len(urls)
 
 
+def test_url_filter_blocks_hosts_far_above_the_crawl(spark, tmp_path):
+    """Invented pages: a tenth is noise on most hosts, 60 % on one, and one host is named after what it sells."""
+    hosts = ["lucky-casino.example.org", "noisy.example.org", *[f"h{i}.example.org" for i in range(30)]]
+    noise = lambda host, i: i % 5 < 3 if host.startswith("noisy") else i % 10 == 0
+    rows = [
+        (f"http://{host}/{'casino' if i == 1 else 'a'}/{i}", f"<p>{'# $ * %' if noise(host, i) else prose(i, 9)}</p>")
+        for host in hosts for i in range(40)
+    ]
+    pages = [(i, *row) for i, row in enumerate([*rows, (None, None)])]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.url_verdicts(spark, str(tmp_path))
+    assert found.count() == len(pages)
+    assert {r["host"] for r in found.where("verdict = 'block'").collect()} == set(hosts[:2])
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark, docs, empty):
     """Two invented languages, and an invented insult that marks the toxic texts."""
     def row(i):
