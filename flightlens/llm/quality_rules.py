@@ -1,14 +1,19 @@
 """Quality rules whose cutoffs are chosen for a guaranteed limit on false rejection.
 
-A rule rejects a document when one of its text measures lies above a cutoff. Each
-candidate cutoff is a hypothesis: "in this stratum the rule rejects more than the
-allowed share of good documents". Labelled good documents are the holdout. With
-``k`` of ``n`` of them rejected, the exact binomial tail P(X <= k | n, limit) is the
-p-value, and a cutoff may be used only if it is below the error level divided by
-the number of hypotheses (Bonferroni). The strictest cutoff that passes is taken,
-so with the chosen confidence no stratum loses more than ``limit`` of its good
-documents to all rules together. Where the labels cannot prove that for any cutoff,
-the rule stays silent.
+A rule rejects a document when one of its text measures lies above a cutoff. A setting
+gives all rules their cutoffs at once. Each is a hypothesis: "in this stratum the rules
+together reject more than the allowed share of good documents". Labelled good documents
+are the holdout. With ``k`` of ``n`` of them rejected, the exact binomial tail
+P(X <= k | n, limit) is the p-value.
+
+Settings are tried from the loosest on, each one cutoff stricter than the last, up to the
+first that is not proven. Such a fixed order needs no correction for the number of
+settings, so about 150 good documents prove the first ones at a limit of 3 % in four
+strata. A rule that does not suit a language would stop the others too, so every subset of
+the rules is tried as well, on a small part of the error. With the chosen confidence all
+proven settings keep the limit at once, which leaves the choice among them free: the one
+that catches most labelled bad documents is taken. Where the labels cannot prove even the
+loosest setting, the rules stay silent.
 
 Everything here is DataFrame functions: the measures are array expressions over one
 document, the tests are expressions over one small row per stratum, rule and cutoff.
@@ -16,6 +21,8 @@ document, the tests are expressions over one small row per stratum, rule and cut
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +36,17 @@ CUTOFFS = {
     "dup_line_share": (0.1, 0.2, 0.3, 0.5, 0.7),
     "word_length": (9.0, 10.0, 12.0, 15.0, 20.0),
 }
+# (rule, cutoff): the loosest of each rule, then stricter ones, the rules in turn. Setting t holds
+# the cutoffs up to place t, so the first setting is that of place LOOSEST.
+STEPS = [(rule, cuts[-1]) for rule, cuts in CUTOFFS.items()] + [
+    (rule, cuts[i])
+    for i in reversed(range(max(map(len, CUTOFFS.values()))))
+    for rule, cuts in CUTOFFS.items()
+    if i < len(cuts) - 1
+]
+LOOSEST = len(CUTOFFS) - 1
+# All rules, then every smaller subset.
+RULE_SETS = [rules for size in range(len(CUTOFFS), 0, -1) for rules in combinations(CUTOFFS, size)]
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
@@ -136,41 +154,64 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, 1.0).otherwise(F.least(F.lit(1.0), first * total))
 
 
-def choose_cutoffs(measured: DataFrame, good: DataFrame, limit: float, error: float) -> DataFrame:
-    """One row per stratum with the chosen cutoff of each rule, null where none is proven.
+def choose_cutoffs(measured: DataFrame, labels: DataFrame, limit: float, error: float) -> DataFrame:
+    """One row per stratum with a proven setting: the cutoff of each rule, null where a rule takes no part.
 
-    ``good`` has the doc_id of each labelled good document. ``limit`` is the share of
-    good documents that all rules together may reject in a stratum; each rule gets an
-    equal part of it. ``error`` is the chance that any stratum exceeds its limit.
+    ``labels`` has doc_id and quality (1 for good). ``limit`` is the share of good documents
+    that all rules together may reject in a stratum. ``error`` is the chance that any
+    stratum exceeds it; four fifths of it go to the set of all rules, the rest to the others.
     """
-    holdout = measured.join(good.select("doc_id").distinct(), "doc_id", "left_semi").where(~F.col("base_failed"))
-    counts = holdout.groupBy("stratum").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[
-            F.count_if(F.col(rule) > cut).alias(f"{rule}_{i}")
-            for rule, cuts in CUTOFFS.items()
-            for i, cut in enumerate(cuts)
-        ],
-    )
-    tests = counts.select(
-        "stratum",
-        "n",
-        F.count(F.lit(1)).over(Window.partitionBy(F.lit(1))).alias("strata"),
-        F.explode(
+    known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"))
+    # The first setting in which each rule rejects the document; null if it never does.
+    first = [
+        F.coalesce(*[F.when(F.col(rule) > cut, t) for t, (name, cut) in enumerate(STEPS) if name == rule]).alias(f"_{rule}")
+        for rule in CUTOFFS
+    ]
+    kinds = measured.where(~F.col("base_failed")).join(known, "doc_id").groupBy("stratum", "good", *first).count()
+    sets = [
+        F.struct(F.lit(i).alias("rules"), F.array_min(F.array(*[f"_{rule}" for rule in rules])).alias("first"))
+        for i, rules in enumerate(RULE_SETS)
+    ]
+    rejected = lambda good, t: F.sum(F.when((F.col("good") == good) & (F.col("first") <= t), F.col("count")).otherwise(0))
+    tests = (
+        kinds.select("stratum", "good", "count", F.inline(F.array(*sets)))
+        .groupBy("stratum", "rules")
+        .agg(
+            F.sum(F.when(F.col("good"), F.col("count")).otherwise(0)).alias("n"),
             F.array(
                 *[
-                    F.struct(F.lit(rule).alias("rule"), F.lit(cut).alias("cutoff"), F.col(f"{rule}_{i}").alias("k"))
-                    for rule, cuts in CUTOFFS.items()
-                    for i, cut in enumerate(cuts)
+                    F.struct(F.lit(t).alias("step"), rejected(True, t).alias("k"), rejected(False, t).alias("caught"))
+                    for t in range(LOOSEST, len(STEPS))
                 ]
-            )
-        ).alias("t"),
-    ).select("stratum", "n", "strata", "t.*")
-    per_stratum = sum(len(cuts) for cuts in CUTOFFS.values())
-    proven = binomial_tail(F.col("k"), F.col("n"), limit / len(CUTOFFS)) <= error / (per_stratum * F.col("strata"))
-    return tests.groupBy("stratum").agg(
-        *[F.min(F.when(proven & (F.col("rule") == rule), F.col("cutoff"))).alias(f"{rule}_cutoff") for rule in CUTOFFS]
+            ).alias("settings"),
+        )
     )
+    # Strata with too few good documents to prove anything take no part of the error.
+    provable = (F.col("rules") == 0) & (F.pow(F.lit(1 - limit), F.col("n")) <= error)
+    strata = F.greatest(F.count_if(provable).over(Window.partitionBy(F.lit(1))), F.lit(1))
+    part = F.when(F.col("rules") == 0, 0.8 * error).otherwise(0.2 * error / (len(RULE_SETS) - 1))
+    proven = binomial_tail(F.col("k"), F.col("n"), limit) <= F.col("allowed")
+    so_far = Window.partitionBy("stratum", "rules").orderBy("step")
+    settings = (
+        tests.withColumn("allowed", part / strata)
+        .select("stratum", "rules", "n", "allowed", F.inline("settings"))
+        .withColumn("proven", F.min(proven).over(so_far))
+        .where("proven")
+    )
+    # Most bad ones caught, then most rules; then the loosest, or the strictest if no bad one tells.
+    size = F.get(F.array(*[F.lit(len(rules)) for rules in RULE_SETS]), F.col("rules"))
+    strict = F.when(F.col("caught") > 0, -F.col("step")).otherwise(F.col("step"))
+    best = settings.groupBy("stratum").agg(
+        F.max_by(F.struct("rules", "step"), F.struct("caught", size, strict, -F.col("rules"))).alias("best")
+    )
+
+    def cutoff(rule: str) -> Column:
+        takes_part = F.array(*[F.lit(rule in rules) for rules in RULE_SETS])
+        reached = [min(cut for name, cut in STEPS[: t + 1] if name == rule) for t in range(LOOSEST, len(STEPS))]
+        at_step = F.get(F.array(*map(F.lit, reached)), F.col("best.step") - LOOSEST)
+        return F.when(F.get(takes_part, F.col("best.rules")), at_step)
+
+    return best.select("stratum", *[cutoff(rule).alias(f"{rule}_cutoff") for rule in CUTOFFS])
 
 
 def judge(
@@ -186,7 +227,7 @@ def judge(
     test rejects.
     """
     measured = stored(measures(docs, stratum), "quality-measures")
-    cutoffs = choose_cutoffs(measured, labels.where("quality = 1"), limit, error)
+    cutoffs = choose_cutoffs(measured, labels, limit, error)
     cutoffs = cutoffs.withColumnRenamed("stratum", "_stratum")
     judged = measured.join(cutoffs, measured["stratum"].eqNullSafe(cutoffs["_stratum"]), "left")
     reasons = F.array_compact(

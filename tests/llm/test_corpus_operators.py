@@ -188,6 +188,24 @@ def test_binomial_tail_is_exact(spark):
         assert found == pytest.approx(exact, rel=1e-9)
 
 
+def test_few_labels_prove_quality_rules(spark):
+    """Made-up measures: symbols mark the bad texts; the words of language yy are all long, zz has few labels."""
+    sizes = {"xx": 300, "yy": 400, None: 200, "zz": 60}
+    rows = [
+        (f"{lang}{i}", lang, False, 0.3 * (i % 10 == 0), 0.05, 0.0, 0.0, 25.0 if lang == "yy" else 5.0)
+        for lang, n in sizes.items() for i in range(n)
+    ]
+    measured = spark.createDataFrame(
+        rows, "doc_id string, stratum string, base_failed boolean, " + ", ".join(f"{rule} double" for rule in quality_rules.CUTOFFS)
+    )
+    labels = measured.select("doc_id", (F.col("symbol_share") == 0).cast("int").alias("quality"))
+    found = {r["stratum"]: r for r in quality_rules.choose_cutoffs(measured, labels, 0.03, 0.05).collect()}
+    assert set(found) == {"xx", "yy", None}
+    assert all(r["symbol_share_cutoff"] < 0.3 for r in found.values())
+    assert found["yy"]["word_length_cutoff"] is None and found["yy"]["dup_line_share_cutoff"] is not None
+    assert found["xx"]["word_length_cutoff"] is not None
+
+
 def test_quality_classifier_separates_noise(spark, docs, empty, labels):
     """Half of the documents are deliberately noisy text made up for this test."""
     rows = [(i, " ".join(w + "###" for w in prose(i).split()) if i % 2 else prose(i), "en", f"s{i % 3}") for i in range(200)]
