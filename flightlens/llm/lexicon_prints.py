@@ -7,6 +7,8 @@ part of the band. Part k of the fingerprint is the hash of the terms that lexico
 The lexicons differ in density, from one term in 8 to one in 1024, so that a short text and
 a long one both have some in which they keep only a term or two. There the share of equal
 hashes is close to the share of terms in common, and that is the likeness reported.
+The fingerprint starts with a hash of all usable terms, since a text with very few of them may
+have none in any lexicon.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from flightlens.llm.common import map_rows, stored, words_of
 _MARKS = '.,;:!?"()'
 DENSITIES = tuple(range(3, 11))  # a lexicon of density d keeps one term in 2**d
 EACH = 16  # lexicons of each density
+ALL = 4  # leading numbers, of 16 bits each, that hold the hash of all usable terms
 
 
 def term_hashes(text: str) -> np.ndarray:
@@ -64,17 +67,22 @@ class Printer:
         self.factors = odd * np.uint64(2) + np.uint64(1)
 
     def prints(self, text: str) -> np.ndarray:
-        """One number per lexicon, 0 where it keeps no term. A text without terms in the band uses all its terms."""
+        """The hash of all terms, then one number per lexicon, 0 where it keeps no term.
+
+        A text without terms in the band uses all its terms; one without any term has zeros only.
+        """
         terms = term_hashes(text)
         if len(self.band) and len(terms):
             at = np.minimum(np.searchsorted(self.band, terms), len(self.band) - 1)
             inside = terms[self.band[at] == terms]
             terms = inside if len(inside) else terms
-        out, digest = np.zeros((len(DENSITIES), EACH), np.uint32), xxhash.xxh3_64_intdigest
+        out, digest = np.zeros(ALL + len(DENSITIES) * EACH, np.uint32), xxhash.xxh3_64_intdigest
+        if len(terms):
+            out[:ALL] = np.frombuffer((digest(terms.tobytes()) | 1).to_bytes(8, "big"), ">u2")
         drawn = (terms * self.factors).ravel()  # a random number for each lexicon and term
         kept = np.flatnonzero(drawn < np.uint64(1 << (64 - DENSITIES[0])))
         drawn = drawn[kept]
-        for row, density in zip(out, DENSITIES):  # a sparser lexicon is part of a denser one
+        for row, density in zip(out[ALL:].reshape(-1, EACH), DENSITIES):  # a sparser lexicon is part of a denser one
             inside = drawn < np.uint64(1 << (64 - density))
             drawn, kept = drawn[inside], kept[inside]
             if not len(kept):
@@ -89,7 +97,7 @@ class Printer:
 
 
 def as_text(prints: np.ndarray) -> str:
-    """A fingerprint as hex digits, four per lexicon."""
+    """A fingerprint as hex digits, four per number."""
     return prints.astype(">u2").tobytes().hex()
 
 
@@ -97,13 +105,12 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """How alike two fingerprints are, 0 to 1: the best share of equal lexicons among those of one density.
 
     Lexicons that keep no term of either text say nothing; under four that speak count as four.
-    Two texts without any print are alike only if neither has one.
+    Equal fingerprints are wholly alike, those of two texts without terms included.
     """
-    speak = ((a > 0) | (b > 0)).sum(axis=1)
-    if not speak.any():
-        return 1.0
     if np.array_equal(a, b):
         return 1.0
+    a, b = a[ALL:].reshape(-1, EACH), b[ALL:].reshape(-1, EACH)
+    speak = ((a > 0) | (b > 0)).sum(axis=1)
     return float((((a == b) & (a > 0)).sum(axis=1) / np.maximum(speak, 4)).max())
 
 

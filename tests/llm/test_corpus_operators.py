@@ -282,6 +282,14 @@ def test_lexicon_prints_follow_the_next_document(docs, empty):
     assert lexicon_prints.fingerprint_edits(empty).count() == 0
 
 
+def test_every_text_with_a_term_has_a_fingerprint_of_its_own():
+    printer = lexicon_prints.Printer(np.zeros(0, np.uint64))
+    prints = [printer.prints(f"word{i}") for i in range(300)]
+    assert len({lexicon_prints.as_text(p) for p in [*prints, printer.prints("")]}) == 301
+    assert max(lexicon_prints.likeness(a, b) for a, b in zip(prints, prints[1:])) < 1
+    assert lexicon_prints.likeness(printer.prints(""), printer.prints(" ,")) == 1
+
+
 def test_encoder_forgets_pieces_and_stays_right():
     """A reader that stops at the last text must not keep the encoder from forgetting."""
     own = Encoder(tokenizer_path("byte_bpe_50k.json"), remembered=100)
