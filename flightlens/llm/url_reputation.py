@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.common import stored
+from flightlens.llm.common import map_rows, stored
 from flightlens.llm.quality_classifier import prior_strength
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -54,16 +55,38 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def registered_domain(host: Column, long_suffixes: Sequence[str] = ("co.uk", "com.au", "co.jp", "com.br")) -> Column:
-    """The suffix and the label before it; a suffix has one label unless listed in ``long_suffixes``."""
-    last_two = F.substring_index(host, ".", -2)
-    return F.when(last_two.isin(*long_suffixes), F.substring_index(host, ".", -3)).otherwise(last_two)
+def public_suffixes(path: str | None = None) -> frozenset[str]:
+    """The rules of a list in the format of publicsuffix.org, by default the one beside this module.
+
+    Rules with other letters than a-z are held in their ASCII form (``xn--``) too.
+    """
+    with open(path or Path(__file__).with_name("public_suffix_list.dat"), encoding="utf-8") as lines:
+        rules = {line.split()[0] for line in lines if line.strip() and not line.startswith("//")}
+    return frozenset(rules | {rule.encode("idna").decode() for rule in rules if not rule.isascii()})
 
 
-def suffix(host: Column, **settings) -> Column:
-    """What follows the first dot of the registered domain, or all of a host without dots."""
-    domain = registered_domain(host, **settings)
-    return F.regexp_replace(domain, r"^[^.]*\.", "")
+def domain_and_suffix(host: str, rules: frozenset[str]) -> tuple[str, str]:
+    """The registered domain of a host, and the public suffix that it ends in.
+
+    An unlisted suffix has one label. An IP address, or a host that is itself a suffix, is both.
+    """
+    name = host.rpartition("@")[2]
+    if name.startswith("["):
+        return name, name
+    name = name.partition(":")[0].rstrip(".")
+    labels = name.rsplit(".", 9)  # more than any rule has
+    if labels[-1].isdecimal():
+        return name, name
+    start = len(labels) - 1
+    for i in range(len(labels)):
+        tail, above = ".".join(labels[i:]), ".".join(labels[i + 1 :])
+        if f"!{tail}" in rules:
+            start = i + 1
+            break
+        if tail in rules or f"*.{above}" in rules:
+            start = i
+            break
+    return ".".join(labels[max(start - 1, 0) :]), ".".join(labels[start:])
 
 
 def noisy_page(html: Column) -> Column:
@@ -84,16 +107,22 @@ def unwanted_address(url: Column, words: Sequence[str] = UNWANTED_WORDS) -> Colu
     return found if words else F.lit(False)
 
 
-def host_reputation(outcomes: DataFrame, certainty: float = 1.64) -> DataFrame:
+def host_reputation(outcomes: DataFrame, certainty: float = 1.64, suffix_list: str | None = None) -> DataFrame:
     """Posterior of each host's share of bad pages, from rows (host, bad: 0 or 1).
 
     Columns: host, pages, bad, expected (posterior mean), at_least (its lower bound,
     ``certainty`` standard deviations below) and overall (the share in all rows).
+    ``suffix_list`` is the path of another public suffix list than the one of this module.
     """
     counted = outcomes.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").cast("double").alias("good"))
-    hosts = stored(counted, "host-records").select(
-        "host", registered_domain(F.col("host")).alias("domain"), suffix(F.col("host")).alias("suffix"), "n", "good"
-    )
+    rules = public_suffixes(suffix_list)
+
+    def name(rows):
+        for host, n, good in rows:
+            yield host, *domain_and_suffix(host or "", rules), n, good
+
+    named = map_rows(counted, ["host", "n", "good"], "host string, domain string, suffix string, n long, good double", name)
+    hosts = stored(named, "host-records")
     total, bad = hosts.agg(F.sum("n"), F.sum("good")).first()
     overall = F.lit(((bad or 0) + 1) / ((total or 0) + 2))
     level = hosts.select("suffix").distinct().withColumn("mean", overall)
@@ -115,7 +144,8 @@ def host_reputation(outcomes: DataFrame, certainty: float = 1.64) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]], *, worse: float = 3.0
+    pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]], *, worse: float = 3.0,
+    suffix_list: str | None = None,
 ) -> DataFrame:
     """Allow or block every page: page_id, host, path, rule, verdict, expected and at_least.
 
@@ -126,7 +156,7 @@ def judge_urls(
     """
     named = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     named = named.withColumn("_fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    known = host_reputation(outcomes).withColumnRenamed("host", "_host")
+    known = host_reputation(outcomes, suffix_list=suffix_list).withColumnRenamed("host", "_host")
     share, overall = F.col("at_least"), F.col("overall")
     far_above = share * (1 - overall) > worse * overall * (1 - share)
     by_record = F.when(far_above, "block").otherwise("allow")

@@ -231,6 +231,17 @@ def test_url_rules_and_reputation(spark):
     assert url_reputation.judge_urls(pages, outcomes.limit(0), rules).count() == len(urls)
 
 
+def test_registered_domains_follow_the_public_suffix_list():
+    rules = url_reputation.public_suffixes()
+    expected = {
+        "www.a.org.uk": ("a.org.uk", "org.uk"), "b.co.nz:8080": ("b.co.nz", "co.nz"), "x.y.com.cn": ("y.com.cn", "com.cn"),
+        "a.b.example.com": ("example.com", "com"), "x.www.ck": ("www.ck", "ck"), "a.b.c.ck": ("b.c.ck", "c.ck"),
+        "me.github.io": ("me.github.io", "github.io"), "a.b.unlisted": ("b.unlisted", "unlisted"), "com": ("com", "com"),
+        "10.0.0.1": ("10.0.0.1", "10.0.0.1"), "": ("", ""),
+    }
+    assert {host: url_reputation.domain_and_suffix(host, rules) for host in expected} == expected
+
+
 def test_url_filter_blocks_hosts_far_above_the_crawl(spark, tmp_path):
     """Invented pages: a tenth is noise on most hosts, 60 % on one, and one host is named after what it sells."""
     hosts = ["lucky-casino.example.org", "noisy.example.org", *[f"h{i}.example.org" for i in range(30)]]
