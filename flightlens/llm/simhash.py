@@ -49,13 +49,16 @@ def fingerprint(text: str | bytes | None, shingle: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * votes > n).tobytes(), "big")
 
 
+def _signed(value: int) -> int:
+    return value - (1 << 64) if value >> 63 else value
+
+
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """doc_id and fingerprint (as a signed long) of every row of ``docs``."""
 
     def work(rows):
         for doc_id, text in rows:
-            value = fingerprint(text, shingle)
-            yield doc_id, value - (1 << 64) if value >> 63 else value
+            yield doc_id, _signed(fingerprint(text, shingle))
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     return map_rows(texts, ["doc_id", "text"], "doc_id long, fp long", work)
@@ -160,6 +163,19 @@ def near_duplicates(
     fingerprint zero and are linked like any other. Rows without a doc_id get the
     component of their text, or null if it has no other member.
     """
+    marked, named = _groups(docs, shingle, distance, segments, bucket)
+    return marked.join(named, "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def _groups(
+    docs: DataFrame, shingle: int = 3, distance: int = 2, segments: int = 5, bucket: int = 64
+) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of each row (doc_id, fp), and the group of each fingerprint (fp, part, component_id).
+
+    ``part`` tells groups apart even if they share their smallest doc_id.
+    """
     marked = stored(fingerprints(docs, shingle), "simhash")
     first = cut_lineage(marked.groupBy("fp").agg(F.min("doc_id").alias("doc")))
     parts = components(links(first.select("fp"), distance, segments, bucket))
@@ -167,19 +183,29 @@ def near_duplicates(
     member = first.join(parts, first["fp"] == parts["node"], "left")
     smallest = member.where("component is not null").groupBy("component").agg(F.min("doc").alias("least"))
     named = member.join(smallest, "component", "left").select(
-        F.col("fp").alias("_fp"), F.coalesce("least", "doc").alias("component_id")
-    )
-    return marked.join(named, marked["fp"] == named["_fp"]).select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+        "fp", F.coalesce("component", "fp").alias("part"), F.coalesce("least", "doc").alias("component_id")
     )
+    return marked, named
 
 
-def one_of_each(docs: DataFrame, **settings) -> DataFrame:
+def one_of_each(docs: DataFrame, *, shingle: int = 3, **settings) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns kept.
 
-    The document with the smallest doc_id stays. Of rows that repeat a doc_id one stays.
+    The document with the smallest doc_id stays. Rows that share a doc_id are told apart by
+    their texts: one of them stays for each group that the doc_id stands for. Rows without a
+    doc_id all stay.
     """
-    groups = stored(near_duplicates(docs, **settings), "simhash-groups")
-    kept = without(docs, groups.where("doc_id <> component_id"))
-    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    marked, named = _groups(docs, shingle, **settings)
+    groups = stored(marked.join(named, "fp").select("doc_id", "fp", "part", "component_id"), "simhash-groups")
+    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    if repeated.isEmpty():
+        return without(docs, groups.where("doc_id <> component_id"))
+    repeated = stored(repeated, "simhash-repeated")
+    once = without(without(docs, repeated), groups.where("doc_id <> component_id"))
+    smallest = groups.where("doc_id = component_id").select(
+        F.col("doc_id").alias("_id"), F.col("fp").alias("_fp"), F.col("part").alias("_part")
+    ).distinct()
+    mark = F.udf(lambda text: _signed(fingerprint(text, shingle)), "long")
+    again = docs.join(repeated, "doc_id", "left_semi").withColumn("_print", mark(F.col("text").cast("binary")))
+    again = again.join(smallest, (again["doc_id"] == smallest["_id"]) & (again["_print"] == smallest["_fp"]))
+    return once.unionByName(again.dropDuplicates(["doc_id", "_part"]).select(*docs.columns))

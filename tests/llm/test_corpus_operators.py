@@ -148,6 +148,14 @@ def test_one_of_each_group_stays(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_different_texts_that_share_an_id_or_have_none_stay(spark):
+    """Made-up ids: 5 stands for two texts and a copy, 6 for a copy of text 1 and a text of its own."""
+    rows = [(1, prose(1)), (5, prose(5)), (5, prose(5)), (5, prose(50)), (6, prose(1)), (6, prose(60)), (None, prose(7)), (None, prose(8))]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(1, 1), (5, 5), (5, 50), (6, 60), (None, 7), (None, 8)]
+    assert Counter(map(tuple, kept.collect())) == Counter((i, prose(seed)) for i, seed in expected)
+
+
 def test_mix_meets_its_targets_and_agrees_on_a_rerun(spark, docs, empty):
     many = spark.createDataFrame([(i, prose(i, 5 + i % 90), f"s{i % 4}") for i in range(800)], "doc_id long, text string, source string")
     weigh = lambda sources: [3.0, 1.0, 2.0, 1.0][: len(sources)]
