@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm import (
+    class_model,
     language_id,
     lexicon_prints,
     mixing,
@@ -102,3 +103,14 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of each document, or piece of it, in sequences of 2048 tokens."""
     return packing.pack(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document; a tenth of the ids, chosen by hash, is held out of training."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = class_model.fit_class_model(documents.where(~held_out))
+    return class_model.score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", "perplexity",
+    )
