@@ -28,7 +28,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), np.diff(before[ends - ends[0]])
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], most_bytes: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+def text_blocks(batches: Iterator[pa.RecordBatch], most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most_bytes`` at most; a single longer row comes alone."""
     for batch in batches:
         rows = max(1, int(batch.num_rows * most_bytes / max(batch.nbytes, 1)))
@@ -48,7 +48,7 @@ def count_words(docs: DataFrame, prepare: Callable[[pa.Array], pa.Array] = lower
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
+        for batch in text_blocks(batches, 16 << 20):
             words, _ = split_words(prepare(batch.column(0)))
             if shortest > 1:
                 words = words.filter(pc.greater_equal(pc.utf8_length(words), shortest))
