@@ -86,8 +86,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document; a quarter of the ids, chosen by hash, is held out of training."""
     documents = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labelled = documents.where(~held_out).join(read_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(labelled))
+    model = toxicity.fit_toxicity(documents.where(~held_out), read_table(spark, folder, "labels"))
+    scored = toxicity.score_toxicity(documents, model)
     predicted = (F.col("score") >= 0.3).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "toxic")
 

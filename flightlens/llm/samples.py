@@ -28,6 +28,29 @@ def labelled_sample(rows: DataFrame, label: str, characters: int, seed: int = 11
     return sorted(((r[0], r[1]) for r in chosen.select("text", label).collect()), key=lambda r: (str(r[1]), r[0]))
 
 
+def sample_with_labels(
+    docs: DataFrame, labels: DataFrame, label: str, columns: list[str], characters: int, seed: int = 11
+) -> tuple[list[tuple], dict]:
+    """A sample of ``columns`` and the label, as ``labelled_sample`` draws it, and the number of documents by label.
+
+    ``docs`` has doc_id and text, ``labels`` doc_id and ``label``. Only ids and sizes are joined to
+    the labels. Each text counts for 16 bytes more than it has, so at most ``characters`` / 16 ids a
+    label are chosen, and these few are sent to the texts.
+    """
+    sizes = docs.where("text is not null").select("doc_id", (F.octet_length("text") + 16).alias("size"))
+    known = labels.select("doc_id", F.col(label).alias("label")).where("label is not null").distinct()
+    sized = sizes.join(known, "doc_id").select("doc_id", "label", "size")
+    there = sized.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).collect()
+    share = F.lit(0)
+    for value, _, size in there:
+        share = F.when(F.col("label") == value, int(min(1, characters / size) * _STEPS)).otherwise(share)
+    chosen = sized.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_STEPS)) < share)
+    chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("label").alias("_label")).distinct()
+    texts = docs.select("doc_id", *columns).where(F.col("text").isNotNull()).join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+    rows = [tuple(r) for r in texts.select(*columns, "_label").collect()]
+    return sorted(rows, key=lambda r: (str(r[-1]), *map(str, r))), {value: n for value, n, _ in there}
+
+
 class WordTable(dict):
     """Gives each word a row of numbers, computed once per process.
 

@@ -278,13 +278,13 @@ def test_languages_and_toxicity_on_held_out_texts(spark, docs, empty):
     assert all(r["lang"] == r["lang_pred"] for r in found)
     odd = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(docs, models).collect()}
     assert odd[4] == odd[5] == odd[6] == "und"
-    model = toxicity.fit_toxicity(train)
+    model = toxicity.fit_toxicity(train, train.select("doc_id", "toxic"))
     scored = toxicity.score_toxicity(test, model).select("doc_id", "score").collect()
     assert all((r["score"] >= 0.3) == (r["doc_id"] % 5 == 0) for r in scored)
     assert toxicity.score_toxicity(docs, model).count() == len(ROWS)
-    nothing = empty.withColumn("toxic", F.lit(1))
+    nothing = empty.withColumn("toxic", F.lit(1))  # a column of the documents that the labels have too
     assert language_id.identify(docs, language_id.fit_languages(empty)).count() == len(ROWS)
-    assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(nothing)).count() == 0
+    assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(nothing, nothing)).count() == 0
 
 
 def test_lexicon_prints_follow_the_next_document(docs, empty):
