@@ -13,7 +13,7 @@ have none in any lexicon.
 
 from __future__ import annotations
 
-import hashlib
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.common import map_rows, stored, words_of
+from flightlens.llm.common import map_rows, words_of
 
 # Set apart from the words beside them; a term is what lies between blanks then.
 _MARKS = '.,;:!?"()'
@@ -114,75 +114,28 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float((((a == b) & (a > 0)).sum(axis=1) / np.maximum(speak, 4)).max())
 
 
-def splice(text: str, other: str) -> str:
-    """``text`` with its last half replaced by as many characters from the start of ``other``."""
-    half = len(text) // 2
-    return text[: len(text) - half] + other[:half]
+def compare_versions(
+    docs: DataFrame, versions: list[str], carried: tuple[str, ...] = (), *, rarest: float = 0.001, commonest: float = 0.05
+) -> DataFrame:
+    """Fingerprint every text and other versions of it, and say how alike they are.
 
-
-_RESULT = (
-    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-    "near_edited double, near_next double"
-)
-
-
-def fingerprint_edits(docs: DataFrame, *, rarest: float = 0.001, commonest: float = 0.05) -> DataFrame:
-    """Fingerprint every text and an edited version of it, and say how alike they are.
-
-    The edited text ends in the start of the next document's (``splice``), in descending
-    order of doc_id; the last document is followed by the first. Columns: doc_id, n_chars,
-    edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next (likeness to
-    the edited text and to the next document). A null text counts as empty. A document alone
-    in the table is its own next one.
-
-    Documents are sorted in ranges. Within a range each meets the next one as rows stream
-    by. The first and last document of each range are set aside and paired afterwards in
-    one short pass over two documents per range.
+    ``docs`` has doc_id, text and the text columns named in ``versions``. Columns: doc_id, those
+    named in ``carried`` as they are, fingerprint, and for each version v: v_fingerprint and near_v
+    (likeness to the text, 0 to 1). A null text counts as empty. Rows stay where they are. The
+    lexicons are drawn from the terms of ``text``.
     """
     printer = Printer(band_terms(docs, rarest, commonest))
-
-    def pair(doc: tuple, following: tuple) -> tuple:
-        (doc_id, text, prints), (_, other, other_prints) = doc, following
-        edited = splice(text, other)
-        edited_prints = printer.prints(edited)
-        digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-        return (
-            doc_id, len(text), digest, as_text(prints), as_text(edited_prints),
-            likeness(prints, edited_prints), likeness(prints, other_prints),
-        )
-
-    nothing = (None,) * 6
-
-    def within(rows):
-        before, alone = None, True
-        for doc_id, text in rows:
-            doc = (doc_id, text or "", printer.prints(text or ""))
-            if before is not None:
-                if alone:
-                    yield before[0], *nothing, before[1], True, False
-                yield *pair(before, doc), None, False, False
-                alone = False
-            before = doc
-        if before is not None:
-            yield before[0], *nothing, before[1], alone, True
-
-    def between(rows):
-        start = waiting = None
-        for doc_id, text, first, last in rows:
-            doc = (doc_id, text, printer.prints(text))
-            if first:
-                if waiting:
-                    yield pair(waiting, doc)
-                start = start or doc
-            waiting = doc if last else None
-        if waiting:
-            yield pair(waiting, start)
-
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.desc("doc_id"), F.asc("text")]
-    ranged = docs.select("doc_id", "text").repartitionByRange(ranges, F.desc("doc_id")).sortWithinPartitions(*order)
-    schema = f"{_RESULT}, edge string, first boolean, last boolean"
-    paired = stored(map_rows(ranged, ["doc_id", "text"], schema, within), "lexicon-prints")
-    edges = paired.where("edge is not null").repartition(1).sortWithinPartitions(F.desc("doc_id"), "last")
-    joined = map_rows(edges, ["doc_id", "edge", "first", "last"], _RESULT, between)
-    return paired.where("edge is null").drop("edge", "first", "last").unionByName(joined)
+    texts = ["text", *versions]
+
+    def work(rows):
+        prints = lru_cache(2 * len(texts))(printer.prints)  # a version may be the text of the next row
+        for row in rows:
+            own, *others = (prints(text or "") for text in row[-len(texts) :])
+            yield *row[: -len(texts)], as_text(own), *(x for p in others for x in (as_text(p), likeness(own, p)))
+
+    kept = docs.select("doc_id", *carried).schema
+    schema = ", ".join(
+        [f"{f.name} {f.dataType.simpleString()}" for f in kept]
+        + ["fingerprint string", *(f"{v}_fingerprint string, near_{v} double" for v in versions)]
+    )
+    return map_rows(docs, ["doc_id", *carried, *texts], schema, work)

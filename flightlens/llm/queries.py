@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from flightlens.llm import (
     class_model,
     language_id,
-    lexicon_prints,
     mixing,
     packing,
     quality_classifier,
@@ -56,11 +55,6 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
 
 
-def lexicon_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """I-Match fingerprints of each document and of an edited version of it."""
-    return lexicon_prints.fingerprint_edits(read_table(spark, folder, "documents"))
-
-
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids to a new store, and what reading the store gives."""
     store = run_folder(spark, "token-store")

@@ -287,18 +287,16 @@ def test_languages_and_toxicity_on_held_out_texts(spark, docs, empty):
     assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(nothing, nothing)).count() == 0
 
 
-def test_lexicon_prints_follow_the_next_document(docs, empty):
-    found = sorted(lexicon_prints.fingerprint_edits(docs, rarest=0, commonest=1).collect(), key=lambda r: -r["doc_id"])
-    ordered = sorted(ROWS, key=lambda r: -r[0])
-    import hashlib
-
-    for i, r in enumerate(found):
-        text, other = ordered[i][1] or "", ordered[(i + 1) % len(ordered)][1] or ""
-        edited = text[: len(text) - len(text) // 2] + other[: len(text) // 2]
-        assert r["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+def test_versions_are_as_near_as_their_fingerprints(docs, empty):
+    """Each text beside itself, and beside a text in which every word is another."""
+    versions = docs.withColumn("same", F.col("text")).withColumn("other", F.lit("nothing of this stands anywhere else"))
+    found = lexicon_prints.compare_versions(versions, ["same", "other"], ("lang",), rarest=0, commonest=1).collect()
+    assert len(found) == len(ROWS)
     prints = {r["doc_id"]: r["fingerprint"] for r in found}
-    assert prints[1] == prints[2] != prints[3]
-    assert lexicon_prints.fingerprint_edits(empty).count() == 0
+    assert prints[1] == prints[2] != prints[3] and prints[4] == prints[5]
+    assert all(r["same_fingerprint"] == r["fingerprint"] and r["near_same"] == 1 and r["near_other"] == 0 for r in found)
+    versions = empty.withColumn("same", F.col("text"))
+    assert lexicon_prints.compare_versions(versions, ["same"]).count() == 0
 
 
 def test_every_text_with_a_term_has_a_fingerprint_of_its_own():
