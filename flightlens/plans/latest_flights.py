@@ -2,7 +2,8 @@
 
 * ``carrier_month_restatements``: how monthly figures moved after publication;
 * ``airport_day_against_normal``: an airport's day beside its own last four weeks;
-* ``missed_connections``: planned connections that the delays broke.
+* ``missed_connections``: planned connections that the delays broke;
+* ``earliest_trips``: the earliest planned arrival at every airport, day by day.
 
 The ``*_SQL`` constants restate each report in SQL over the raw tables.
 """
@@ -13,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.parse import parse_int_text
-from flightlens.operators.prepare import late, parse_delays
+from flightlens.operators.prepare import keep_listed_origin, late, parse_delays
+from flightlens.operators.trips import earliest_arrivals
 from flightlens.plans.curation import LATEST_VERSIONS_SQL, NATURAL_KEY, latest_versions
-from flightlens.session import bounded_broadcast
+from flightlens.session import bounded_broadcast, cut_lineage
 from flightlens.sources.tables import FlightTables, load_tables
 
 
@@ -143,6 +145,13 @@ def _minute_of_day(c: str) -> Column:
     return F.floor(F.col(c) / 100) * 60 + F.col(c) % 100
 
 
+def planned_times() -> tuple[Column, Column]:
+    """When a flight leaves and when it is due, in minutes since 1970; due the next day if before its departure."""
+    minute = F.unix_date(F.make_date("Year", "Month", "DayofMonth")).cast("long") * 1440
+    overnight = F.when(F.col("CRSArrTime") < F.col("CRSDepTime"), 1440).otherwise(0)
+    return minute + _minute_of_day("CRSDepTime"), minute + _minute_of_day("CRSArrTime") + overnight
+
+
 def missed_connections(spark: SparkSession, folder: str, shortest: int = 30, longest: int = 180) -> DataFrame:
     """Per connecting airport: planned connections, and how many the delays broke.
 
@@ -152,9 +161,7 @@ def missed_connections(spark: SparkSession, folder: str, shortest: int = 30, lon
     ``longest - shortest`` minutes, so flights meet on airport and hour, each arrival meets at
     most one flight per route, and a hub's flights are spread over its hours.
     """
-    minute = F.unix_date(F.make_date("Year", "Month", "DayofMonth")).cast("long") * 1440
-    leaves = minute + _minute_of_day("CRSDepTime")
-    due = minute + _minute_of_day("CRSArrTime") + F.when(F.col("CRSArrTime") < F.col("CRSDepTime"), 1440).otherwise(0)
+    leaves, due = planned_times()
     flights = latest_flights(load_tables(spark, folder)).select(
         "UniqueCarrier", "FlightNum", "Origin", "Dest", "ArrDelay", "DepDelay", leaves.alias("leaves"), due.alias("due")
     )
@@ -203,3 +210,37 @@ SELECT airport, count(*) AS connections, count(*) FILTER (WHERE due + ArrDelay >
        count(*) FILTER (WHERE due + ArrDelay > leaves + DepDelay) / count(*) AS missed_share
 FROM c WHERE ArrDelay IS NOT NULL AND DepDelay IS NOT NULL GROUP BY airport
 """
+
+
+# --------------------------------------------------------------------------
+# Earliest trips
+
+
+def earliest_trips(spark: SparkSession, folder: str, start: str = "SFO", connection: int = 30, days: int = 2) -> DataFrame:
+    """Per day and airport: the earliest planned arrival from ``start`` and the flights that get there.
+
+    A trip for a day uses flights that leave within ``days`` days from then on, each at least
+    ``connection`` minutes after the one before was due. Cancelled flights count, as they were planned.
+    minutes are counted from the start of the day, by the clock; legs is the fewest flights due then.
+    """
+    t = load_tables(spark, folder)
+    leaves, due = planned_times()
+    leg = F.struct(F.make_date("Year", "Month", "DayofMonth").alias("flight_date"), "UniqueCarrier", "FlightNum", "Origin", "Dest")
+    flights = latest_flights(t).select(
+        F.col("Origin").alias("src"), F.col("Dest").alias("dst"), leaves.alias("leaves"), due.alias("due"), leg.alias("leg")
+    )
+    flights = keep_listed_origin(keep_listed_origin(flights, t.airports), t.airports, "dst")
+    # Of flights that leave together on one route, only the first to arrive is ever of use.
+    flights = cut_lineage(flights.groupBy("src", "dst", "leaves").agg(F.min(F.struct("due", "leg")).alias("f")).select("src", "dst", "leaves", "f.*"))
+    day = F.floor(F.col("leaves") / 1440)
+    served = flights.where(F.col("src") == start).select(day.alias("day")).distinct()
+    dated = flights.withColumn("day", F.explode(F.sequence(day - (days - 1), day)))
+    dated = cut_lineage(dated.join(bounded_broadcast(served), "day", "left_semi"))
+    found = earliest_arrivals(dated, start, connection)
+    return found.select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("trip_date"),
+        F.col("id").alias("airport"),
+        (F.col("due") - F.col("day") * 1440).cast("int").alias("minutes"),
+        "legs",
+        "flights",
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.operators import delays
+from flightlens.operators.centrality import betweenness
 from flightlens.operators.graph import (
     Graph,
     distinct_routes,
@@ -263,6 +264,12 @@ def all_pairs_min_hops(spark: SparkSession, folder: str) -> DataFrame:
     return d.where(F.col("src") != F.col("id")).select("src", F.col("id").alias("dst"), F.col("hops").cast("int"))
 
 
+def airport_betweenness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the network's fewest-hop connections run through each listed airport; 0 if none do."""
+    t = load_tables(spark, folder)
+    return betweenness(vertex_frame(t), route_frame(t)).select(F.col("id").alias("airport"), "betweenness")
+
+
 def weak_components_report(spark: SparkSession, folder: str) -> DataFrame:
     """Weakly connected parts of the route graph, named by their smallest airport code."""
     t = load_tables(spark, folder)
