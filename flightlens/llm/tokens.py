@@ -63,7 +63,6 @@ class Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
         self.ids: list[bytes] = []
         self.new: list[str] = []

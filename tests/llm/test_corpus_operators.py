@@ -63,9 +63,10 @@ def test_encoder_gives_the_ids_of_the_whole_text():
     rng = random.Random(4)
     letters = "ab Z'é1 2\t\n\x0b\x1c\x85\xa0　́.,!ΣßİÅ²<|endoftext|>"
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 50))) for _ in range(1500)] + [r[1] for r in ROWS]
+    special = ["<|endoftext|>", "<unk>", "<s>", "[UNK]", "a", " b", "\n", ", ", "é"]
+    texts += ["".join(rng.choices(special, k=rng.randint(1, 9))) for _ in range(500)]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         plain = Tokenizer.from_file(tokenizer_path(name))
-        plain.encode_special_tokens = True
         expected = [np.array(plain.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
         own = Encoder(tokenizer_path(name), remembered=500)
         found = [ids for i in range(0, len(texts), 50) for ids in own.encode_all(texts[i : i + 50])]
