@@ -55,13 +55,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _planned_bytes(df: DataFrame) -> int | None:
+    """The planner's own estimate of the size of ``df``, or None where the session gives none."""
+    plan = getattr(df, "_jdf", None)
+    return None if plan is None else int(str(plan.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Hint a broadcast of ``df`` only after checking that it is small.
 
-    The rows are measured as JSON text, at every call, so a table that has grown since is
-    measured anew. The measuring job reads the small table only, never the flights. Above
-    ``max_bytes`` the frame is returned unhinted so the planner picks a shuffle join instead.
+    The planner's estimate decides if it is far below the bound; it comes from file sizes, which
+    compression makes smaller than the rows, so it must be 16 times below. Otherwise the rows are
+    measured as JSON text by a job that reads this table only. Nothing is remembered, so a table
+    that has grown since is judged anew. Above ``max_bytes`` the frame is returned unhinted, and
+    the planner picks a shuffle join instead.
     """
+    planned = _planned_bytes(df)
+    if planned is not None and planned <= max_bytes // 16:
+        return F.broadcast(df)
     size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(df) if size <= max_bytes else df
 
