@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.common import map_rows, stored, without
+from flightlens.llm.samples import sample_with_labels
 
 MEASURES = ("length", "symbols", "capitals", "bars", "distinct", "doubled", "word_length", "line_words")
 _SYMBOLS = b"#*$%&|<>"
@@ -52,6 +53,23 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-5) -> np.ndarra
     return w
 
 
+def fit_text_quality(docs: DataFrame, labels: DataFrame, characters: int = 2_500_000) -> list[float] | None:
+    """Weights by which ``looks_bad`` judges a text, or None without labels of both kinds.
+
+    Fitted on about ``characters`` bytes of labelled text of each kind; ``labels`` has doc_id and quality (0 or 1).
+    """
+    rows, _ = sample_with_labels(docs, labels.where("quality in (0, 1)"), "quality", ["text"], characters)
+    if len({label for _, label in rows}) < 2:
+        return None
+    measured = np.array([text_measures(text) for text, _ in rows])
+    return fit_logistic(measured, np.array([label for _, label in rows], float)).tolist()
+
+
+def looks_bad(text: str | None, weights: list[float]) -> bool:
+    """Whether a text on its own is likelier bad than good."""
+    return sum(w * x for w, x in zip(weights, [*text_measures(text), 1.0])) < 0
+
+
 def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 

@@ -69,11 +69,10 @@ def site_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to allow each page, by rule or by its host's share of noisy pages and unwanted addresses."""
+    """Whether to allow each page, by rule or by its host's share of pages whose text reads like bad documents."""
     pages = read_table(spark, folder, "pages")
-    bad = url_reputation.unwanted_address(F.col("url")) | url_reputation.noisy_page(F.col("html"))
-    outcomes = pages.select(url_reputation.host_of(F.col("url")).alias("host"), bad.cast("int").alias("bad"))
-    return url_reputation.judge_urls(pages, outcomes, URL_RULES)
+    weights = quality_classifier.fit_text_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return url_reputation.judge_urls(pages, url_reputation.page_outcomes(pages, weights), URL_RULES)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

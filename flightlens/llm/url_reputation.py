@@ -12,21 +12,17 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from html import unescape
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.common import map_rows, stored
-from flightlens.llm.quality_classifier import prior_strength
+from flightlens.llm.quality_classifier import looks_bad, prior_strength
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-# Words by which addresses name gambling, adult content, mail-order drugs, link farms and ad servers.
-UNWANTED_WORDS = (
-    "casino", "casinos", "poker", "slots", "jackpot", "gambling", "bet", "bets", "betting",
-    "adult", "porn", "porno", "xxx", "sex", "escort", "escorts", "nude", "camgirls",
-    "pills", "viagra", "cialis", "steroids", "spam", "warez", "payday", "ads", "adserver", "popunder",
-)
+_UNSEEN = ("script", "style")
 
 
 def host_of(url: Column) -> Column:
@@ -89,22 +85,34 @@ def domain_and_suffix(host: str, rules: frozenset[str]) -> tuple[str, str]:
     return ".".join(labels[max(start - 1, 0) :]), ".".join(labels[start:])
 
 
-def noisy_page(html: Column) -> Column:
-    """Whether a page's visible text is noise: over 5 % symbols, or over half capitals."""
-    shown = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>|&[a-z]+;", " ")
-    count = lambda pattern: F.regexp_count(shown, F.lit(pattern))
-    letters = count(r"\S")
-    return F.coalesce((count(r"[#*$%&|]") * 20 > letters) | (count(r"\p{Lu}") * 2 > letters), F.lit(False))
+def visible_text(html: str | None) -> str:
+    """What a page shows: its text without tags, scripts and styles. One pass, however the tags are broken.
 
+    A script or style that is never closed hides the rest of the page, as it does in a browser.
+    """
+    first, *parts = (html or "").split("<")
+    shown, inside = [first], None
+    for part in parts:
+        start = part[:7].lower()
+        if inside and not start.startswith("/" + inside):
+            continue
+        inside = next((name for name in _UNSEEN if start.startswith(name)), None)
+        if not inside:
+            shown.append(part.partition(">")[2])
+    return unescape(" ".join(shown))
+
+
+def page_outcomes(pages: DataFrame, weights: list[float] | None) -> DataFrame:
+    """host and bad (0 or 1) of every page: whether its visible text is likelier bad than good.
+
+    ``pages`` has url and html; ``weights`` come from ``fit_text_quality``. Without them no page is bad.
+    """
 
-def unwanted_address(url: Column, words: Sequence[str] = UNWANTED_WORDS) -> Column:
-    """Whether host or path holds one of ``words``, with no letter right before or after it.
+    def work(rows):
+        for host, html in rows:
+            yield host, int(weights is not None and looks_bad(visible_text(html), weights))
 
-    One such page says little about its host (a newspaper may write on casinos); a host whose
-    name holds the word has it in every address.
-    """
-    found = F.concat(host_of(url), path_of(url)).rlike(rf"(?i)(?<!\p{{L}})({'|'.join(words)})(?!\p{{L}})")
-    return found if words else F.lit(False)
+    return map_rows(pages.select(host_of(F.col("url")).alias("host"), "html"), ["host", "html"], "host string, bad int", work)
 
 
 def host_reputation(outcomes: DataFrame, certainty: float = 1.64, suffix_list: str | None = None) -> DataFrame:

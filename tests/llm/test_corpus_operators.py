@@ -252,18 +252,36 @@ def test_registered_domains_follow_the_public_suffix_list():
 
 
 def test_url_filter_blocks_hosts_far_above_the_crawl(spark, tmp_path):
-    """Invented pages: a tenth is noise on most hosts, 60 % on one, and one host is named after what it sells."""
-    hosts = ["lucky-casino.example.org", "noisy.example.org", *[f"h{i}.example.org" for i in range(30)]]
-    noise = lambda host, i: i % 5 < 3 if host.startswith("noisy") else i % 10 == 0
-    rows = [
-        (f"http://{host}/{'casino' if i == 1 else 'a'}/{i}", f"<p>{'# $ * %' if noise(host, i) else prose(i, 9)}</p>")
-        for host in hosts for i in range(40)
-    ]
+    """Invented pages: a tenth is noise on most hosts, 60 % on one. Invented labelled documents show what noise is."""
+    hosts = ["noisy.example.org", *[f"h{i}.example.org" for i in range(30)]]
+    noise = lambda seed: " ".join(w + " # $ *" for w in prose(seed, 30).split())
+    bad = lambda host, i: i % 5 < 3 if host.startswith("noisy") else i % 10 == 0
+    rows = [(f"http://{host}/a/{i}", f"<p>{noise(i) if bad(host, i) else prose(i, 60)}</p>") for host in hosts for i in range(40)]
     pages = [(i, *row) for i, row in enumerate([*rows, (None, None)])]
-    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    texts = [(i, noise(i) if i % 2 else prose(i, 60), i % 2 == 0) for i in range(100)]
+    tables = {
+        "pages": spark.createDataFrame(pages, "page_id long, url string, html string"),
+        "documents": spark.createDataFrame(texts, "doc_id long, text string, good boolean").drop("good"),
+        "labels": spark.createDataFrame([(i, int(good), 0) for i, _, good in texts], "doc_id long, quality int, toxic int"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
     found = queries.url_verdicts(spark, str(tmp_path))
     assert found.count() == len(pages)
-    assert {r["host"] for r in found.where("verdict = 'block'").collect()} == set(hosts[:2])
+    assert {r["host"] for r in found.where("verdict = 'block'").collect()} == {"noisy.example.org"}
+
+
+def test_visible_text_of_broken_pages():
+    """Deliberately broken pages; a megabyte of them must not take longer than its length asks for."""
+    import time
+
+    shown = "a<b>c</b><script>x<y></p></Script >d &amp; e<style>f</style>g<img"
+    assert url_reputation.visible_text(shown).split() == ["a", "c", "d", "&", "e", "g"]
+    assert url_reputation.visible_text(None) == "" and url_reputation.visible_text("a<script>b<p>c") == "a"
+    start = time.perf_counter()
+    for page in ("<" * 1_000_000, "<script>" * 125_000, "<a " * 300_000, "</style" * 150_000):
+        url_reputation.visible_text(page)
+    assert time.perf_counter() - start < 5
 
 
 def test_languages_and_toxicity_on_held_out_texts(spark, docs, empty):
