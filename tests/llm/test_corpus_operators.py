@@ -306,6 +306,20 @@ def test_languages_and_toxicity_on_held_out_texts(spark, docs, empty):
     assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(nothing, nothing)).count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """An invented insult that few of many megabytes of toxic texts hold still marks a text."""
+    filler = F.repeat(F.concat(F.lit("plain words about place "), F.chr(F.col("id") % 26 + 97), F.lit(" ")), 8_000)
+    insult = F.when(F.col("id") % 2 == 0, "").when(F.col("id") < 20, "vrukdash").otherwise("zorgblat")
+    texts = spark.range(120, numPartitions=4).select(
+        F.col("id").alias("doc_id"), F.concat(filler, insult).alias("text"), F.lit("en").alias("lang"),
+        (F.col("id") % 2).cast("int").alias("toxic"),
+    )
+    model = toxicity.fit_toxicity(texts, texts.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(1, "plain words vrukdash", "en"), (2, "plain words", "en")], "doc_id long, text string, lang string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(new, model).collect()}
+    assert scores[1] >= 0.3 > scores[2]
+
+
 def test_versions_are_as_near_as_their_fingerprints(docs, empty):
     """Each text beside itself, and beside a text in which every word is another."""
     versions = docs.withColumn("same", F.col("text")).withColumn("other", F.lit("nothing of this stands anywhere else"))
