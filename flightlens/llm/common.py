@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.session import run_folder
+from flightlens.session import stored
 
 # A word is a run of characters other than blank, tab, line feed, vertical tab,
 # form feed and carriage return. ``bytes.split()`` splits at the same six.
@@ -30,17 +30,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to a new folder under the shared checkpoint root and read it back.
-
-    Used for narrow results of costly steps (one short row per document), so
-    that later steps neither repeat the step nor depend on the executors that ran it.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_rows(
     df: DataFrame, columns: list[str], schema: str, work: Callable[[Iterator[tuple]], Iterable[tuple]]
 ) -> DataFrame:
