@@ -215,8 +215,12 @@ SELECT * FROM r WHERE len(reasons) > 0
 
 
 def dedupe_flight_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """One copy of each distinct delivered row (all columns equal, NULLs equal)."""
-    return read_flight_records(spark, folder).distinct()
+    """One copy of each distinct delivered row (all columns equal, NULLs equal).
+
+    Most rows come once, so they are dealt by flight first: copies meet there, and no task has
+    to hold the distinct rows of all that it reads.
+    """
+    return read_flight_records(spark, folder).repartition(*NATURAL_KEY).distinct()
 
 
 DEDUPE_FLIGHT_ROWS_SQL = "SELECT DISTINCT * FROM flight_records"
