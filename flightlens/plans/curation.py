@@ -92,10 +92,11 @@ def ingest(raw: DataFrame, table_path: str) -> tuple[DataFrame, dict[str, int]]:
     """Parse delay text and write a Year-partitioned table; every row is kept.
 
     Returns the stored table (read back, declared column order) and the
-    number of unusable delay texts per column.
+    number of unusable delay texts per column. Rows are dealt by year in parts of bounded size,
+    as a task sorts what it writes by year.
     """
     spark = raw.sparkSession
-    parse_delays(raw.select(*FLIGHT_COLUMNS)).write.mode("errorifexists").partitionBy("Year").parquet(table_path)
+    parse_delays(raw.select(*FLIGHT_COLUMNS)).hint("rebalance", "Year").write.mode("errorifexists").partitionBy("Year").parquet(table_path)
     counts = unparsable_delay_counts(raw)
     return spark.read.parquet(table_path).select(*FLIGHT_COLUMNS), counts
 
