@@ -17,6 +17,8 @@ the lists. These jobs turn them into a typed, keyed flight table:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -227,27 +229,26 @@ def dedupe_flight_rows(spark: SparkSession, folder: str) -> DataFrame:
 DEDUPE_FLIGHT_ROWS_SQL = "SELECT DISTINCT * FROM flight_records"
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
+def latest_versions(rows: DataFrame, columns: Sequence[str] = FLIGHT_COLUMNS, by_date: bool = False) -> DataFrame:
     """One row per natural key: the greatest ingest time, then source file, then ArrDelay text.
 
     An arg-max written as ``max(struct(ingest_ts, source_file, ArrDelay, row))``
-    per key: a partial aggregate before the shuffle, so repeats collapse
-    map-side and no key's versions are sorted. Exact copies collapse to one.
+    per key. Exact copies collapse to one. Most flights come once, so rows are dealt by key
+    before the aggregate: it then sorts small partitions, not all that a task has read.
+    ``columns`` are those returned; columns that decide only ties beyond them are not carried along.
+    ``by_date`` deals ranges of keys, so that each task holds few months, ready to be written by month.
     ``rows`` must still hold ArrDelay as delivered text; delays are parsed
     after the choice. Rows that tie on all three are told apart by the other
     columns in declared order, so the choice never depends on row order.
     """
-    others = [c for c in FLIGHT_COLUMNS if c not in NATURAL_KEY]
-    best = F.max(
-        F.struct(
-            F.col("ingest_ts").alias("_t"),
-            F.col("source_file").alias("_f"),
-            F.col("ArrDelay").alias("_a"),
-            *[F.col(c) for c in others],
-        )
-    ).alias("_best")
-    picked = rows.groupBy(*NATURAL_KEY).agg(best)
-    return picked.select(*NATURAL_KEY, *[F.col(f"_best.{c}").alias(c) for c in others]).select(*FLIGHT_COLUMNS)
+    first = ("ingest_ts", "source_file", "ArrDelay")
+    others = [c for c in FLIGHT_COLUMNS if c not in NATURAL_KEY + first]
+    while others and others[-1] not in columns:
+        others.pop()
+    rows = rows.select(*NATURAL_KEY, *first, *others)
+    dealt = rows.repartitionByRange(*NATURAL_KEY) if by_date else rows.repartition(*NATURAL_KEY)
+    picked = dealt.groupBy(*NATURAL_KEY).agg(F.max(F.struct(*first, *others)).alias("_best"))
+    return picked.select(*[F.col(c if c in NATURAL_KEY else f"_best.{c}").alias(c) for c in columns])
 
 
 def upsert_flight_corrections(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -310,7 +311,7 @@ def upsert(rows: DataFrame, table: str) -> None:
         keys = F.struct(*[F.col(c) for c in TABLE_PARTITIONS])
         wanted = [F.struct(*[F.lit(v) for v in t]) for t in touched]
         merged_input = rows.unionByName(current.select(*FLIGHT_COLUMNS).where(keys.isin(*wanted)))
-    versioned.commit(latest_versions(merged_input), table, TABLE_PARTITIONS)
+    versioned.commit(latest_versions(merged_input, by_date=True), table, TABLE_PARTITIONS, arranged=True)
 
 
 # --------------------------------------------------------------------------

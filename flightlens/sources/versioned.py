@@ -62,18 +62,19 @@ def read_current(
     return current.drop(RUN)
 
 
-def commit(df: DataFrame, path: str, partitions: Sequence[str]) -> str:
+def commit(df: DataFrame, path: str, partitions: Sequence[str], arranged: bool = False) -> str:
     """Write ``df`` as a new run holding the given partitions and log it; returns the run id.
 
     The data is written into a folder that did not exist before; the log
     rows are appended only after that write has committed. ``df`` must hold
-    every row of each partition it touches.
+    every row of each partition it touches. ``arranged`` rows, of which each task already holds
+    few partitions, are written as they are; others are shuffled first.
     """
     spark = df.sparkSession
     base = path.rstrip("/")
     run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
     # Rows of a partition go to few tasks, split only where they are many: few, large files.
-    writer = (df.hint("rebalance", *partitions) if partitions else df).write.mode("errorifexists")
+    writer = (df.hint("rebalance", *partitions) if partitions and not arranged else df).write.mode("errorifexists")
     if partitions:
         writer = writer.partitionBy(*partitions)
     writer.parquet(f"{base}/{RUN}={run}")
