@@ -483,7 +483,8 @@ def late_aircraft_knock_on(spark: SparkSession, folder: str, late_minutes: int =
     group is one day of one aircraft.
     """
     t = load_tables(spark, folder)
-    latest = latest_versions(t.flights).where(valid_tail() & (F.col("Cancelled") == 0))
+    used = (*NATURAL_KEY, "CRSDepTime", "TailNum", "ArrDelay", "DepDelay", "Cancelled")
+    latest = latest_versions(t.flights, used).where(valid_tail() & (F.col("Cancelled") == 0))
     legs = parse_delays(latest, ("ArrDelay", "DepDelay")).select(
         "TailNum", "Year", "Month", "DayofMonth", "CRSDepTime", "UniqueCarrier", "FlightNum", "Origin", "Dest",
         "ArrDelay", "DepDelay",
