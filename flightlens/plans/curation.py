@@ -153,19 +153,18 @@ def flag_problems(flights: DataFrame, carriers: DataFrame, airports: DataFrame)
 
 
 def quarantine(flights: DataFrame, carriers: DataFrame, airports: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Split rows into a curated table and a quarantine table in one pass.
+    """Split rows into a curated table and a quarantine table.
 
-    Rows are written once, partitioned by ``status``; the curated table is
+    Each is written by its own scan, so no rows are sorted by status; the curated table is
     ``<out>/rows/status=clean`` (delays parsed) and the quarantine table
     ``<out>/rows/status=quarantined`` (delivered text kept, plus ``reasons``).
     Both are returned as paths; their counts add up to the input count.
     """
     flagged = flag_problems(flights.select(*FLIGHT_COLUMNS), carriers, airports)
-    status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
-    flagged.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(
-        f"{out_dir.rstrip('/')}/rows"
-    )
-    return f"{out_dir.rstrip('/')}/rows/status=clean", f"{out_dir.rstrip('/')}/rows/status=quarantined"
+    clean, quarantined = (f"{out_dir.rstrip('/')}/rows/status={status}" for status in ("clean", "quarantined"))
+    flagged.where(F.size("reasons") == 0).write.mode("errorifexists").parquet(clean)
+    flagged.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(quarantined)
+    return clean, quarantined
 
 
 QUARANTINE_COLUMNS = ("Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Origin", "Dest",
