@@ -17,7 +17,7 @@ from flightlens.functions.parse import parse_int_text
 from flightlens.operators.prepare import keep_listed_origin, late, parse_delays
 from flightlens.operators.trips import earliest_arrivals
 from flightlens.plans.curation import LATEST_VERSIONS_SQL, NATURAL_KEY, latest_versions
-from flightlens.session import bounded_broadcast, cut_lineage
+from flightlens.session import bounded_broadcast, stored
 from flightlens.sources.tables import FlightTables, load_tables
 
 
@@ -27,9 +27,10 @@ def of_listed_carriers(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     return flights.join(codes, flights["UniqueCarrier"] == codes["_code"], "left_semi")
 
 
-def latest_flights(t: FlightTables) -> DataFrame:
-    """The latest version of each flight of a listed carrier, with delays parsed."""
-    return parse_delays(latest_versions(of_listed_carriers(t.flights, t.carriers)), ("ArrDelay", "DepDelay"))
+def latest_flights(t: FlightTables, *columns: str) -> DataFrame:
+    """The latest version of each flight of a listed carrier: its key and ``columns``, with delays parsed."""
+    latest = latest_versions(of_listed_carriers(t.flights, t.carriers), (*NATURAL_KEY, *columns))
+    return parse_delays(latest, ("ArrDelay", "DepDelay"))
 
 
 _LATEST_CTE = f"""
@@ -101,7 +102,7 @@ def airport_day_against_normal(spark: SparkSession, folder: str, days: int = 28)
     Flights are first summed per airport and day; the window then runs over those sums,
     one row per day, and weighs every earlier flight the same.
     """
-    flights = latest_flights(load_tables(spark, folder)).where(F.col("Origin").isNotNull())
+    flights = latest_flights(load_tables(spark, folder), "DepDelay", "Cancelled").where(F.col("Origin").isNotNull())
     daily = flights.groupBy("Origin", F.make_date("Year", "Month", "DayofMonth").alias("flight_date")).agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if(F.col("Cancelled") == 1).alias("cancelled"),
@@ -162,7 +163,7 @@ def missed_connections(spark: SparkSession, folder: str, shortest: int = 30, lon
     most one flight per route, and a hub's flights are spread over its hours.
     """
     leaves, due = planned_times()
-    flights = latest_flights(load_tables(spark, folder)).select(
+    flights = latest_flights(load_tables(spark, folder), "CRSDepTime", "CRSArrTime", "ArrDelay", "DepDelay").select(
         "UniqueCarrier", "FlightNum", "Origin", "Dest", "ArrDelay", "DepDelay", leaves.alias("leaves"), due.alias("due")
     )
     first = F.min(F.struct("UniqueCarrier", "FlightNum", "DepDelay"))
@@ -226,16 +227,17 @@ def earliest_trips(spark: SparkSession, folder: str, start: str = "SFO", connect
     t = load_tables(spark, folder)
     leaves, due = planned_times()
     leg = F.struct(F.make_date("Year", "Month", "DayofMonth").alias("flight_date"), "UniqueCarrier", "FlightNum", "Origin", "Dest")
-    flights = latest_flights(t).select(
+    flights = latest_flights(t, "CRSDepTime", "CRSArrTime").select(
         F.col("Origin").alias("src"), F.col("Dest").alias("dst"), leaves.alias("leaves"), due.alias("due"), leg.alias("leg")
     )
     flights = keep_listed_origin(keep_listed_origin(flights, t.airports), t.airports, "dst")
     # Of flights that leave together on one route, only the first to arrive is ever of use.
-    flights = cut_lineage(flights.groupBy("src", "dst", "leaves").agg(F.min(F.struct("due", "leg")).alias("f")).select("src", "dst", "leaves", "f.*"))
+    first = flights.groupBy("src", "dst", "leaves").agg(F.min(F.struct("due", "leg")).alias("f"))
+    flights = stored(first.select("src", "dst", "leaves", "f.*"), "useful-flights")
     day = F.floor(F.col("leaves") / 1440)
     served = flights.where(F.col("src") == start).select(day.alias("day")).distinct()
     dated = flights.withColumn("day", F.explode(F.sequence(day - (days - 1), day)))
-    dated = cut_lineage(dated.join(bounded_broadcast(served), "day", "left_semi"))
+    dated = dated.join(bounded_broadcast(served), "day", "left_semi")
     found = earliest_arrivals(dated, start, connection)
     return found.select(
         F.date_from_unix_date(F.col("day").cast("int")).alias("trip_date"),
