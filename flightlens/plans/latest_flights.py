@@ -166,6 +166,7 @@ def missed_connections(spark: SparkSession, folder: str, shortest: int = 30, lon
     flights = latest_flights(load_tables(spark, folder), "CRSDepTime", "CRSArrTime", "ArrDelay", "DepDelay").select(
         "UniqueCarrier", "FlightNum", "Origin", "Dest", "ArrDelay", "DepDelay", leaves.alias("leaves"), due.alias("due")
     )
+    flights = stored(flights, "connecting-flights")
     first = F.min(F.struct("UniqueCarrier", "FlightNum", "DepDelay"))
     onward = flights.where("Origin IS NOT NULL AND Dest IS NOT NULL").groupBy(
         F.col("Origin").alias("airport"), F.col("Dest").alias("onward_to"), "leaves"
