@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.session import cut_lineage
+from flightlens.session import bounded_broadcast, cut_lineage
 
 
 def earliest_arrivals(flights: DataFrame, start: str, connection: int) -> DataFrame:
@@ -34,7 +34,7 @@ def earliest_arrivals(flights: DataFrame, start: str, connection: int) -> DataFr
     new = reached
     while True:
         before = new.select("day", F.col("id").alias("src"), F.col("due").alias("_ready"), "legs", F.col("flights").alias("_flown"))
-        caught = flights.join(before, ["day", "src"]).where(F.col("leaves") >= F.col("_ready") + connection)
+        caught = flights.join(bounded_broadcast(before), ["day", "src"]).where(F.col("leaves") >= F.col("_ready") + connection)
         trip = F.struct("due", F.concat("_flown", F.array("leg")).alias("flights"), (F.col("legs") + 1).alias("legs"))
         offers = caught.groupBy("day", F.col("dst").alias("id")).agg(F.min(trip).alias("trip"))
         known = reached.select("day", "id", F.col("due").alias("_known"))
