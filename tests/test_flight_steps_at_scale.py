@@ -2,6 +2,8 @@
 
 import glob
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from flightlens.plans import curation
@@ -58,3 +60,23 @@ def test_every_task_writes_its_own_csv_file(spark, tmp_path):
     read = csv_files.read_flights_csv(spark, files, coded=True)
     assert len(files) == 4 and read.count() == 80
     assert {r["TailNum"] for r in read.select("TailNum").collect()} == {"a\nb"}
+
+
+def test_a_year_of_csv_is_written_without_receiving_or_sorting_its_rows(spark, tmp_path):
+    """One file a year, a missing year included, each written by a stage that reads stored columns only."""
+    year = F.when(F.col("id") % 4 > 0, 2003 + F.col("id") % 4)
+    path, plans = str(tmp_path / "csv"), spark._jsparkSession.sharedState().statusStore()
+    before = plans.executionsCount()
+    csv_files.write_flights_csv_by_year(_rows(spark, 80, Year=year), path)
+    files = glob.glob(f"{path}/file_year=*/*.csv")
+    years = {f.split("file_year=")[1].split("/")[0] for f in files}
+    assert len(files) == 4 and years == {"__HIVE_DEFAULT_PARTITION__", "2004", "2005", "2006"}
+    read = csv_files.read_flights_csv(spark, files, coded=True)
+    assert {(r["Year"], r["count"]) for r in read.groupBy("Year").count().collect()} == {(y, 20) for y in (None, 2004, 2005, 2006)}
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = plans.executionsList(before, 100)
+    ran = [ran.apply(i).physicalPlanDescription() for i in range(ran.size())]
+    writes = [p for p in ran if "InsertIntoHadoopFsRelationCommand" in p and "CSV" in p and "Scan parquet" in p]
+    assert len(writes) == 4 and not any("Exchange" in p or "Sort" in p for p in writes)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        csv_files.write_flights_csv_by_year(_rows(spark, 1), path)
