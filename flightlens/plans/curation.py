@@ -27,7 +27,7 @@ from flightlens.functions.parse import is_bad_int_text
 from flightlens.operators.delays import carrier_mean_delay
 from flightlens.operators.prepare import carrier_flights, join_carriers, normalize_flights, parse_delays
 from flightlens.plans.oracle_sql import CARRIER_FLIGHTS_CTE, parsed
-from flightlens.session import bounded_broadcast, cut_lineage, read_stored, run_folder
+from flightlens.session import bounded_broadcast, cut_lineage, read_stored, run_folder, stored
 from flightlens.sources.csv_files import read_flights_csv, write_flights_csv_by_year
 from flightlens.sources import versioned
 from flightlens.sources.sinks import REPORT_FORMATS, read_report, write_report
@@ -39,6 +39,9 @@ NATURAL_KEY = ("Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum", "Ori
 # Partition columns of the stored flight table.
 TABLE_PARTITIONS = ("Year", "Month")
 
+# Up to so many repeated flights are sent to every task, as 8-byte hashes.
+MOST_REPEATED = 2_000_000
+
 
 def typed_flight_schema() -> T.StructType:
     """The flight schema with the seven delay columns as int."""
@@ -250,6 +253,22 @@ def latest_versions(rows: DataFrame, columns: Sequence[str] = FLIGHT_COLUMNS, by
     return picked.select(*[F.col(c if c in NATURAL_KEY else f"_best.{c}").alias(c) for c in columns])
 
 
+def merged_versions(rows: DataFrame) -> DataFrame:
+    """What ``latest_versions`` returns for all columns, but only flights that come more than once are shuffled.
+
+    Most flights come once and are their own latest version, so they stay where they are. The others are
+    found by a hash of their key, which alone is shuffled for every row; flights whose hashes meet
+    by chance are merely compared too. If more than ``MOST_REPEATED`` flights repeat, all rows are dealt.
+    """
+    rows = rows.select(F.xxhash64(*NATURAL_KEY).alias("_key"), *FLIGHT_COLUMNS)
+    repeated = rows.select("_key").repartition("_key").groupBy("_key").count().where("count > 1").select("_key")
+    repeated = stored(repeated, "repeated-flights")
+    if repeated.count() > MOST_REPEATED:
+        return latest_versions(rows, by_date=True)
+    once = rows.join(F.broadcast(repeated), "_key", "left_anti").select(*FLIGHT_COLUMNS)
+    return once.unionByName(latest_versions(rows.join(F.broadcast(repeated), "_key", "left_semi"), by_date=True))
+
+
 def upsert_flight_corrections(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Merge delivered rows into a stored flight table keyed by the natural key; return the table.
 
@@ -310,7 +329,7 @@ def upsert(rows: DataFrame, table: str) -> None:
         keys = F.struct(*[F.col(c) for c in TABLE_PARTITIONS])
         wanted = [F.struct(*[F.lit(v) for v in t]) for t in touched]
         merged_input = rows.unionByName(current.select(*FLIGHT_COLUMNS).where(keys.isin(*wanted)))
-    versioned.commit(latest_versions(merged_input, by_date=True), table, TABLE_PARTITIONS, arranged=True)
+    versioned.commit(merged_versions(merged_input), table, TABLE_PARTITIONS, arranged=True)
 
 
 # --------------------------------------------------------------------------

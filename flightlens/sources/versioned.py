@@ -20,12 +20,13 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightlens.session import bounded_broadcast, read_stored
+from flightlens.session import bounded_broadcast, files_side_by_side, read_stored
 
 RUN = "run"
 _WHOLE = "_whole"
@@ -68,7 +69,7 @@ def commit(df: DataFrame, path: str, partitions: Sequence[str], arranged: bool =
     The data is written into a folder that did not exist before; the log
     rows are appended only after that write has committed. ``df`` must hold
     every row of each partition it touches. ``arranged`` rows, of which each task already holds
-    few partitions, are written as they are; others are shuffled first.
+    few partitions, are written as they are, neither shuffled nor sorted; others are shuffled first.
     """
     spark = df.sparkSession
     base = path.rstrip("/")
@@ -77,7 +78,8 @@ def commit(df: DataFrame, path: str, partitions: Sequence[str], arranged: bool =
     writer = (df.hint("rebalance", *partitions) if partitions and not arranged else df).write.mode("errorifexists")
     if partitions:
         writer = writer.partitionBy(*partitions)
-    writer.parquet(f"{base}/{RUN}={run}")
+    with files_side_by_side(spark) if arranged else nullcontext():
+        writer.parquet(f"{base}/{RUN}={run}")
     # The partitions one update touches are bounded (calendar months, batches).
     written = spark.read.schema(df.schema).parquet(f"{base}/{RUN}={run}") if partitions else None
     touched = [tuple(r) for r in written.select(*partitions).distinct().collect()] if partitions else [()]

@@ -80,3 +80,20 @@ def test_a_year_of_csv_is_written_without_receiving_or_sorting_its_rows(spark, t
     assert len(writes) == 4 and not any("Exchange" in p or "Sort" in p for p in writes)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         csv_files.write_flights_csv_by_year(_rows(spark, 1), path)
+
+
+def test_only_repeated_flights_are_shuffled_to_merge_them(spark, tmp_path, monkeypatch):
+    """Flights that come once reach the stored table as they are; missing key values count as equal."""
+    number = F.when(F.col("id") % 50 > 0, F.col("id") % 57)
+    made = _rows(spark, 60, FlightNum=number, DepTime=F.col("id") % 3, ArrDelay=F.col("id") % 5)
+    made.write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    merged = curation.merged_versions(rows)
+    once, repeated = _plan(merged).split("Aggregate", 1)
+    assert "LeftAnti" in once and once.count("Exchange") == once.count("BroadcastExchange")
+    assert repeated.index("Exchange rangepartitioning") < repeated.index("LeftSemi")
+    want = sorted(map(str, curation.latest_versions(rows).collect()))
+    assert sorted(map(str, merged.collect())) == want
+    monkeypatch.setattr(curation, "MOST_REPEATED", 0)
+    dealt = curation.merged_versions(rows)
+    assert "LeftAnti" not in _plan(dealt) and sorted(map(str, dealt.collect())) == want
