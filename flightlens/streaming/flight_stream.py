@@ -120,7 +120,7 @@ def stream_ingest(spark: SparkSession, landing: str, out_dir: str, files_per_bat
         bad = F.lit(False)
         for c in DELAY_TEXT_COLUMNS:
             bad = bad | is_bad_int_text(c)
-        versioned.commit(batch.where(bad).withColumn("batch_id", F.lit(batch_id)), quarantine, ["batch_id"])
+        versioned.commit(batch.where(bad).withColumn("batch_id", F.lit(batch_id)), quarantine, ["batch_id"], arranged=True)
 
     writer = delivered_rows(spark, landing, files_per_batch).writeStream.foreachBatch(_batch_sink(apply))
     return _run(writer, f"{base}/_checkpoints/ingest")
