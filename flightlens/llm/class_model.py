@@ -7,8 +7,10 @@ that three in a row are seen often, where three words hardly ever are.
 How words get their classes:
 * The ``core`` most frequent words are clustered by exchange: each word in turn moves to the
   class that makes the corpus most likely, judged by which core words follow each other.
-* The other ``frequent`` words take one such step each, against the classes found.
-* All further words, and unknown ones, share a few classes by their shape (last sign, accents).
+* From there all ``frequent`` words are clustered by exchange, over the whole text. In a pass, Spark
+  gathers the neighbours of each word, and all words move at once to the class that is best for them.
+  Passes follow each other for as long as they make the corpus notably more likely.
+* Words that are rarer still, and unknown ones, share a few classes by their shape (last sign, accents).
 
 All counts cover the whole training text. What is sent to every task is bounded by ``frequent``
 words and the number of classes. The counts of rarer words, which grow with the corpus, stay in
@@ -18,7 +20,7 @@ tasks, no word in that join is common.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +34,8 @@ from flightlens.llm.word_arrays import count_words, lowered, split_words, text_b
 
 END = "\n"  # ends every text; no word holds it
 SHAPES = 8
+_BLOCK = 2 << 20  # bytes of text that a task works on at once
+_TOGETHER = 4096  # words whose classes are chosen in one task
 _STEPS = 8  # frequencies are told apart in steps of an eighth of a doubling
 ADDED = 0.1  # added to the count of every word, and of one unknown word
 
@@ -108,6 +112,30 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
+def joining_gains(joint: np.ndarray, of: np.ndarray, out: np.ndarray, into: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """How much more likely the corpus gets if a word, taken out of its class, joins each class: [word, class].
+
+    ``joint[a, b]`` counts how often class b follows class a. For each word, ``of`` is its class,
+    ``out`` and ``into`` count the classes behind and before it, and ``own`` how often it follows itself.
+    """
+    word = np.arange(len(of))
+    left = np.repeat(joint[None].astype(float), len(of), 0)
+    left[word, of] -= out
+    left[word, :, of] -= into
+    left[word, of, of] += own
+    out, into, own = out.astype(float), into.astype(float), own[:, None]
+    out[word, of] -= own[:, 0]
+    into[word, of] -= own[:, 0]
+    now = _xlogx(left)
+    gain = (_xlogx(left + out[:, None]) - now).sum(2) + (_xlogx(left + into[:, :, None]) - now).sum(1)
+    both = left.diagonal(0, 1, 2)  # a self-pair lands on the diagonal
+    gain += _xlogx(both + out + into + own) - _xlogx(both + out) - _xlogx(both + into) + _xlogx(both)
+    # The pairs that others form with the word count for their classes wherever it goes.
+    for sums, added in ((left.sum(2) + into, out), (left.sum(1) + out, into)):
+        gain -= _xlogx(sums + added.sum(1, keepdims=True) + own) - _xlogx(sums)
+    return gain
+
+
 def exchange(pairs: np.ndarray, classes: int, passes: int = 12) -> np.ndarray:
     """Cluster words by exchange; ``pairs[a, b]`` counts how often word b follows word a.
 
@@ -123,69 +151,149 @@ def exchange(pairs: np.ndarray, classes: int, passes: int = 12) -> np.ndarray:
     for _ in range(passes):
         moved = 0
         for w in range(words):
-            old, out, into = of[w], after[w], before[w]
-            joint[old] -= out
-            joint[:, old] -= into
-            joint[old, old] += own[w]
-            rows, columns = joint.sum(1), joint.sum(0)
-            # Likelihood gained by adding the word to each class; a self-pair lands on the diagonal.
-            out, into = out.copy(), into.copy()
-            out[old] -= own[w]
-            into[old] -= own[w]
-            gain = (_xlogx(joint + out) - _xlogx(joint)).sum(1) + (_xlogx(joint + into[:, None]) - _xlogx(joint)).sum(0)
-            diagonal = np.diag(joint)
-            gain += (
-                _xlogx(diagonal + out + into + own[w]) - _xlogx(diagonal + out) - _xlogx(diagonal + into) + _xlogx(diagonal)
-            )
-            gain -= _xlogx(rows + out.sum() + own[w]) - _xlogx(rows) + _xlogx(columns + into.sum() + own[w]) - _xlogx(columns)
+            one, old = slice(w, w + 1), of[w]
+            gain = joining_gains(joint, of[one], after[one], before[one], own[one])[0]
             new = int(gain.argmax())
             if gain[new] <= gain[old] + 1e-6:
-                new = old
-            joint[new] += out
-            joint[:, new] += into
-            joint[new, new] += own[w]
-            if new != old:
-                moved += 1
-                of[w] = new
-                after[:, old] -= pairs[:, w]
-                after[:, new] += pairs[:, w]
-                before[:, old] -= pairs[w]
-                before[:, new] += pairs[w]
+                continue
+            moved += 1
+            of[w] = new
+            joint[old] -= after[w]
+            joint[:, old] -= before[w]
+            joint[old, old] += own[w]
+            after[:, old] -= pairs[:, w]
+            after[:, new] += pairs[:, w]
+            before[:, old] -= pairs[w]
+            before[:, new] += pairs[w]
+            joint[new] += after[w]
+            joint[:, new] += before[w]
+            joint[new, new] -= own[w]
         if not moved:
             break
     return of
 
 
-def count_cells(docs: DataFrame, ids: WordIds, cells: int, cells_of) -> np.ndarray:
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, all lowest bytes first: small ones then compress to little more than a byte each."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: pa.BinaryScalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T).view("<i4")[:, 0]
+
+
+def number_rows(docs: DataFrame, ids: WordIds) -> DataFrame:
+    """The texts as rows of word numbers, many texts a row, as ``WordIds.sequence`` gives them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches, _BLOCK):
+            row = _packed(ids.sequence(batch.column(0))[0])
+            yield pa.RecordBatch.from_arrays([pa.array([row], pa.binary())], names=["numbers"])
+
+    return stored(docs.select("text").mapInArrow(run, "numbers binary"), "word-numbers")
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for row in batch.column(0):
+            yield _unpacked(row).astype(np.int64)
+
+
+def count_cells(rows: DataFrame, cells: int, cells_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """How often each of ``cells`` numbered events happens in all texts.
 
-    ``cells_of`` turns a row of word numbers, and where its texts begin, into the numbers of the
-    events in it. Every partition sends at most ``cells`` sums, and so many reach the Spark driver.
+    ``cells_of`` turns a row of word numbers into the numbers of the events in it. Every
+    partition sends at most ``cells`` sums, and so many reach the Spark driver.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells, np.int64)
-        for batch in text_blocks(batches):
-            row, starts, _ = ids.sequence(batch.column(0))
-            total += np.bincount(cells_of(row, starts), minlength=cells)
+        for row in _rows(batches):
+            total += np.bincount(cells_of(row), minlength=cells)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["cell", "n"])
 
-    summed = docs.select("text").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    summed = rows.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(cells, np.int64)
     out[summed["cell"].to_numpy()] = summed["n"].to_numpy()
     return out
 
 
-def settle(contexts: np.ndarray, pairs: np.ndarray, of: np.ndarray, classes: int) -> np.ndarray:
-    """The class that makes each word's neighbours most likely.
+def best_classes(rows: DataFrame, class_of: np.ndarray, joint: np.ndarray, settled: int, classes: int) -> np.ndarray:
+    """The class, below ``classes``, that is best for each of the ``settled`` first words while all others stay.
 
-    ``contexts[w, 0 or 1, c]`` counts how often a word of class c stands before or behind word w.
+    ``class_of`` holds the present class of every word number. Tasks count the neighbours in their
+    texts by class. The counts of ``_TOGETHER`` words at a time then meet in one task, which compares the classes.
     """
-    member = np.eye(classes)[of]
-    joint = member.T @ pairs @ member + 0.5
-    expected = np.log(joint / joint.sum(1, keepdims=True) / joint.sum(0, keepdims=True))
-    return (contexts[:, 0] @ expected + contexts[:, 1] @ expected.T).argmax(1)
+    kinds = len(joint)
+    width = 2 * kinds + 1  # classes behind a word, classes before it, and the word itself behind it
+    size = _TOGETHER * width
+    groups = -(-settled // _TOGETHER)
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            first, second, kind = row[:-1], row[1:], class_of[row]
+            leads, follows = (first >= 0) & (first < settled), (second >= 0) & (second < settled)
+            cells, n = np.unique(np.concatenate([
+                first[leads] * width + kind[1:][leads],
+                second[follows] * width + kinds + kind[:-1][follows],
+                first[leads & (first == second)] * width + 2 * kinds,
+            ]), return_counts=True)  # in ascending order, so the steps between them are small
+            ends = np.searchsorted(cells, np.arange(groups + 1) * size)
+            found = np.flatnonzero(np.diff(ends))
+            parts = [slice(ends[g], ends[g + 1]) for g in found]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found.astype(np.int32)),
+                pa.array([_packed(np.diff(cells[p] % size, prepend=0)) for p in parts], pa.binary()),
+                pa.array([_packed(n[p]) for p in parts], pa.binary()),
+            ], names=["group", "steps", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, group = np.zeros(size, np.int64), None
+        for batch in batches:
+            for group, steps, n in zip(*batch.columns):
+                total[np.cumsum(_unpacked(steps))] += _unpacked(n)
+        if group is None:
+            return
+        first = group.as_py() * _TOGETHER
+        counts = total.reshape(-1, width)[: settled - first]
+        for i in range(0, len(counts), 128):
+            own = counts[i : i + 128]
+            old = class_of[first + i : first + i + len(own)]
+            gain = joining_gains(joint, old, own[:, :kinds], own[:, kinds:-1], own[:, -1])[:, :classes]
+            new, there = gain.argmax(1), old < classes
+            stays = np.take_along_axis(gain, np.where(there, old, 0)[:, None], 1)[:, 0] + 1e-6 >= gain.max(1)
+            new = np.where(there & stays, old, new)
+            numbers = np.arange(first + i, first + i + len(own))
+            yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(new)], names=["word", "class"])
+
+    gathered = rows.mapInArrow(neighbours, "group int, steps binary, n binary").repartitionById(groups, "group")
+    found = gathered.mapInArrow(choose, "word long, class long").toArrow()
+    out = class_of[:settled].copy()
+    out[found["word"].to_numpy()] = found["class"].to_numpy()
+    return out
+
+
+def exchange_all(rows: DataFrame, class_of: np.ndarray, settled: int, classes: int, passes: int = 8) -> np.ndarray:
+    """Cluster the ``settled`` first words by exchange over all texts, from the classes in ``class_of``.
+
+    As all words move at once, a pass can make the corpus less likely; it is then undone. The
+    passes end there, or when one adds less than half a percent to what the classes gain in all.
+    """
+    kinds = int(class_of.max()) + 1
+    kept, best = class_of, -np.inf
+    for left in range(passes, -1, -1):
+        joint = count_cells(rows, kinds**2, lambda row: class_of[row[:-1]] * kinds + class_of[row[1:]]).reshape(kinds, kinds)
+        likelihood = _xlogx(joint).sum() - _xlogx(joint.sum(0)).sum() - _xlogx(joint.sum(1)).sum() + _xlogx(joint.sum())
+        if (class_of[:settled] < classes).all():
+            gained, before = likelihood - best, best
+            if gained > 0:
+                kept, best = class_of, likelihood
+            if gained <= abs(before) / 200 and before > -np.inf:
+                break
+        if left:
+            class_of = np.append(best_classes(rows, class_of, joint, settled, classes), class_of[settled:])
+    return kept
 
 
 def transitions(triples: np.ndarray) -> np.ndarray:
@@ -215,12 +323,12 @@ class ClassModel:
 
 
 def fit_class_model(
-    train: DataFrame, *, frequent: int = 200_000, settled: int = 20_000, core: int = 1_000, classes: int = 40
+    train: DataFrame, *, frequent: int = 200_000, settled: int = 200_000, core: int = 1_000, classes: int = 40
 ) -> ClassModel:
     """Learn word counts, word classes and class transitions from every text of ``train``.
 
-    ``frequent``, ``settled`` and ``core`` bound the words that tasks know by heart, that get a class
-    by their neighbours, and that are clustered by exchange. ``train`` needs only text.
+    ``frequent``, ``settled`` and ``core`` bound the words that tasks know by heart, that are clustered
+    by exchange, and that are so clustered first. ``train`` needs only text.
     """
     counts = stored(token_counts(train), "token-counts")
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
@@ -229,34 +337,27 @@ def fit_class_model(
     ids = WordIds(pa.array([word for word, _ in words], pa.string()))
     known, core, settled = len(words), min(core, len(words)), min(settled, len(words))
 
-    def core_pairs(row, _):
+    rows = number_rows(train, ids)
+
+    def core_pairs(row):
         first, second = row[:-1], row[1:]
         both = (first >= 0) & (first < core) & (second >= 0) & (second < core)
         return first[both] * core + second[both]
 
-    pairs = count_cells(train, ids, core * core, core_pairs).reshape(core, core) if core else np.zeros((0, 0))
-    of = exchange(pairs, classes)
-
-    def neighbours(row, _):
-        out = []
-        for side, word, other in ((0, row[1:], row[:-1]), (1, row[:-1], row[1:])):
-            fits = (word >= core) & (word < settled) & (other >= 0) & (other < core)
-            out.append(((word[fits] - core) * 2 + side) * classes + of[other[fits]])
-        return np.concatenate(out)
-
-    if settled > core:
-        contexts = count_cells(train, ids, (settled - core) * 2 * classes, neighbours).reshape(-1, 2, classes)
-        of = np.append(of, settle(contexts, pairs, of, classes))
+    pairs = count_cells(rows, core * core, core_pairs).reshape(core, core) if core else np.zeros((0, 0))
     shapes = shapes_of(ids.words)
     tail = classes + np.arange(SHAPES + 1)[::-1]  # the end of a text is the last class
-    class_of = np.concatenate([of, classes + shapes[settled:], tail]).astype(np.int64)
+    class_of = np.concatenate([exchange(pairs, classes), classes + shapes[core:], tail]).astype(np.int64)
+    if settled > core:
+        class_of = exchange_all(rows, class_of, settled, classes)
     all_classes = classes + SHAPES + 1
 
-    def triples(row, starts):
-        row, at = class_of[row], predicted(row, starts)
-        return (row[at - 2] * all_classes + row[at - 1]) * all_classes + row[at]
+    def triples(row):
+        at = predicted(row, np.flatnonzero(row == ids.end)[::3])  # three ends a text, two of them before it
+        kind = class_of[row]
+        return (kind[at - 2] * all_classes + kind[at - 1]) * all_classes + kind[at]
 
-    seen = count_cells(train, ids, all_classes**3, triples).reshape((all_classes,) * 3)
+    seen = count_cells(rows, all_classes**3, triples).reshape((all_classes,) * 3)
     rare_types = _types_by_shape(counts) - np.bincount(shapes[:settled], minlength=SHAPES)
     in_class = seen.sum((0, 1)).astype(float)
     in_class[classes:-1] += ADDED * (rare_types + 1)
@@ -301,7 +402,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     ids, class_of, follows, emitted, plain = model.ids, model.classes, model.follows, model.emitted, model.plain
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
+        for batch in text_blocks(batches, _BLOCK):
             row, starts, words = ids.sequence(batch.column(1))
             at, classes = predicted(row, starts), class_of[row]
             base, score = np.zeros(len(row)), np.zeros(len(row))

@@ -97,6 +97,31 @@ def test_exchange_finds_planted_classes():
     assert len(set(zip(planted, class_model.exchange(pairs, 3)))) == 3
 
 
+def test_words_outside_the_core_are_clustered_by_exchange_too(spark):
+    """Made-up words that follow each other in three kinds; only words of the core show their kind to the others."""
+    rng = random.Random(5)
+    kinds = [[f"{a}{b}" for b in "abcdefghijklmnopqrst"] for a in "xyz"]
+    texts = [" ".join(rng.choice(kinds[i % 3]) for i in range(rng.randrange(3), 90)) for _ in range(300)]
+    model = class_model.fit_class_model(frame(spark, texts), frequent=60, core=6, classes=3)
+    found = {(word[0], int(of)) for word, of in zip(model.ids.words.to_pylist(), model.classes)}
+    assert len(model.ids.words) == 60 and len(found) == len({of for _, of in found}) == 3
+
+
+def test_gains_are_those_of_counting_again():
+    rng = np.random.default_rng(1)
+    pairs, of = rng.poisson(3, (12, 12)), np.arange(12) % 4
+
+    def likelihood(of):
+        joint = np.eye(4)[of].T @ pairs @ np.eye(4)[of]
+        return sum(x * math.log(x) for x in joint.flat) - sum(x * math.log(x) for side in (0, 1) for x in joint.sum(side))
+
+    member = np.eye(4)[of]
+    gains = class_model.joining_gains(member.T @ pairs @ member, of, pairs @ member, pairs.T @ member, np.diag(pairs))
+    for word in range(12):
+        moved = [likelihood(np.where(np.arange(12) == word, new, of)) for new in range(4)]
+        assert gains[word] - gains[word, of[word]] == pytest.approx(np.array(moved) - likelihood(of), abs=1e-6)
+
+
 def invented(rng, n):
     """Words of two kinds in turn, made up so that the kind before tells much about the next word."""
     return " ".join(rng.choice(("ka", "ki", "ku", "ke") if i % 2 else ("mo", "ma", "mi", "mu")) + rng.choice("aeiou") for i in range(n))
